@@ -1,0 +1,5 @@
+"""DuckDB SQL stating the result of jobs whose output is fully determined,
+over the tables registered as views under their names. Tests compare each
+job with its statement."""
+
+ORACLE_SQL: dict[str, str] = {}
