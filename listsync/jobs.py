@@ -122,9 +122,9 @@ def valid_order_count(spark, data_dir, config=SHOP_SETTINGS):
     return O.valid_order_count(_shop(spark, data_dir).orders, config.cancelled_status_id)
 
 
-def _buyers_base(spark, data_dir, config):
+def _buyers_base(spark, data_dir, config, order_fields=("email",)):
     shop = _shop(spark, data_dir)
-    return B.buyers_base(shop.orders, shop.lines, shop.customers, config)
+    return B.buyers_base(shop.orders, shop.lines, shop.customers, config, order_fields)
 
 
 def buyer_account_join(spark, data_dir, config=SHOP_SETTINGS):
@@ -145,13 +145,14 @@ def active_buyer_flags(spark, data_dir, config=SHOP_SETTINGS):
 
 
 def buyer_activation(spark, data_dir, config=SHOP_SETTINGS):
-    base = _buyers_base(spark, data_dir, config)
+    base = _buyers_base(spark, data_dir, config, ())
     return base.select("customer_id", "valid_orders",
                        *B.buyer_activation("valid_orders", config.as_of))
 
 
 def buyer_attributes(spark, data_dir, config=SHOP_SETTINGS):
-    return _buyers_base(spark, data_dir, config).select(
+    fields = ["first_name", "last_name", "street", "city", "zip", "country"]
+    return _buyers_base(spark, data_dir, config, fields).select(
         "customer_id", B.buyer_attributes().alias("attributes"))
 
 

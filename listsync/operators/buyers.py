@@ -17,7 +17,7 @@ from listsync.config import ExportConfig
 from listsync.functions.text import latin1
 from listsync.functions.time import epoch_seconds
 from listsync.operators.filters import exclude_marketplace_accounts, exclude_marketplace_orders
-from listsync.operators.orders import representative_orders
+from listsync.operators.orders import ORDER_FIELDS, representative_orders
 
 GUEST_ID = 0
 
@@ -53,16 +53,19 @@ def buyer_attributes() -> F.Column:
 
 
 def buyers_base(orders: DataFrame, lines: DataFrame, customers: DataFrame,
-                config: ExportConfig) -> DataFrame:
+                config: ExportConfig, order_fields: list[str] = tuple(ORDER_FIELDS)) -> DataFrame:
     """Representative order and line, valid-order count and account fields of
-    every buyer that gets a record. Text columns are still raw bytes."""
+    every buyer that gets a record. Text columns are still raw bytes; only
+    ``order_fields`` of the representative order are read."""
     real = orders.where(F.col("customer_id") != GUEST_ID)
     if config.filter_order_email:
         chosen_from = exclude_marketplace_orders(real, config.relay_text, True)
         rep = representative_orders(chosen_from, lines, config.pick,
-                                    config.cancelled_status_id, count_orders=real)
+                                    config.cancelled_status_id, count_orders=real,
+                                    order_fields=order_fields)
     else:
-        rep = representative_orders(real, lines, config.pick, config.cancelled_status_id)
+        rep = representative_orders(real, lines, config.pick, config.cancelled_status_id,
+                                    order_fields=order_fields)
     accounts = eligible_accounts(customers, config.relay_text).withColumnRenamed(
         "gender", "gender_account")
     return rep.join(accounts, "customer_id", "inner")

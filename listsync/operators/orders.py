@@ -66,15 +66,20 @@ def best_line_per_order(lines: DataFrame, pick: str = "first") -> DataFrame:
             .select("order_id", F.col("line.v").alias("line")))
 
 
-ORDER_FIELDS = ["email", "first_name", "last_name", "gender", "street", "city", "zip", "country"]
+ORDER_FIELDS = ["email", "first_name", "last_name", "street", "city", "zip", "country"]
 
 
 def representative_orders(orders: DataFrame, lines: DataFrame, pick: str = "first",
                           cancelled_status_id: int | None = None,
-                          count_orders: DataFrame | None = None) -> DataFrame:
+                          count_orders: DataFrame | None = None,
+                          order_fields: list[str] = tuple(ORDER_FIELDS)) -> DataFrame:
     """One row per customer with an order that has a line: the representative
     order and line (raw columns, binary text not yet decoded).
 
+    Only ``order_fields`` of the order are carried along: the row travels
+    inside an aggregate, where the optimizer cannot prune unused fields, so
+    the caller names the ones it needs and the scan reads no others.
+
     With ``cancelled_status_id`` set, the same aggregation also counts the
     customer's valid orders (``valid_orders``), over ``count_orders`` when
     given (all orders, when the representative is chosen among filtered
@@ -84,9 +89,10 @@ def representative_orders(orders: DataFrame, lines: DataFrame, pick: str = "firs
     per_order = best_line_per_order(lines, pick)
     keys = _key(pick, "purchased_at", "order_id", "line.product_id", "line.price",
                 "line.quantity", "line.product_name")
-    rep = F.struct(keys.alias("k"), F.struct("order_id", "purchased_at", "status_id",
-                                             *ORDER_FIELDS, "line").alias("v"))
-    o = orders.select("order_id", "customer_id", "purchased_at", "status_id", *ORDER_FIELDS)
+    order_fields = list(order_fields)
+    rep = F.struct(keys.alias("k"), F.struct("order_id", "purchased_at", *order_fields,
+                                             "line").alias("v"))
+    o = orders.select("order_id", "customer_id", "purchased_at", "status_id", *order_fields)
     if cancelled_status_id is None:
         joined = o.join(per_order, "order_id", "inner")
         agg = joined.groupBy("customer_id").agg(_best(pick, rep).alias("rep"))
@@ -108,7 +114,7 @@ def representative_orders(orders: DataFrame, lines: DataFrame, pick: str = "firs
                     F.sum("valid").cast("bigint").alias("valid_orders"))
                .where(F.col("rep").isNotNull()))
     cols = ["customer_id"] + [F.col(f"rep.v.{c}").alias(c) for c in
-                              ["order_id", "purchased_at", "status_id"] + ORDER_FIELDS]
+                              ["order_id", "purchased_at"] + order_fields]
     cols += [F.col(f"rep.v.line.{c}").alias(c) for c in LINE_KEYS]
     if "valid_orders" in agg.columns:
         cols.append("valid_orders")
@@ -118,7 +124,7 @@ def representative_orders(orders: DataFrame, lines: DataFrame, pick: str = "firs
 def buyer_representative_line(orders: DataFrame, lines: DataFrame, pick: str = "first") -> DataFrame:
     """Each customer's representative order line, guests (0) and ids without
     an account included."""
-    rep = representative_orders(orders, lines, pick)
+    rep = representative_orders(orders, lines, pick, order_fields=["email"])
     return rep.select("customer_id", "order_id", "email", "purchased_at", "product_id",
                       latin1("product_name").alias("product_name"), "price", "quantity")
 
