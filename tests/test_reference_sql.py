@@ -4,7 +4,7 @@ independent DuckDB statement of that result."""
 import pytest
 
 from listsync import jobs
-from listsync.oracles import ORACLE_SQL
+from listsync.reference_sql import ORACLE_SQL
 from tests.compare import assert_same, duck
 
 JOB_FOR = {"epoch_seconds": jobs.epoch_seconds_of_subscriptions}
