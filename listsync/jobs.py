@@ -352,6 +352,14 @@ def merged_group_sizes(spark, data_dir, config=SHOP_SETTINGS):
     return SY.merged_group_sizes(SY.merge_receivers(_target(spark, data_dir), rec, group), group)
 
 
+def email_case_variants(spark, data_dir, config=SHOP_SETTINGS):
+    """Addresses that both feeds together carry under several spellings
+    (letter case, surrounding spaces), each of which the export would send as
+    a receiver of its own."""
+    shop = _shop(spark, data_dir)
+    return RP.email_case_variants(U.union_feeds(_buyers(shop, config), _subscribers(shop, config)))
+
+
 def unsubscribed_in_target(spark, data_dir, config=SHOP_SETTINGS):
     return RP.unsubscribed_in_target(_shop(spark, data_dir).subscribers, _target(spark, data_dir),
                                      config.require_group())

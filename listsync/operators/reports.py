@@ -43,3 +43,25 @@ def unsubscribed_in_target(subscribers: DataFrame, target: DataFrame, group_id:
     unconfirmed = status.where(~F.coalesce("_confirmed", F.lit(False))).select("email")
     g = target.where(F.col("group_id") == F.lit(group_id))
     return g.join(unconfirmed, "email", "left_semi").select("receiver_id", "email", "source", "active")
+
+
+def email_key(col) -> F.Column:
+    """An e-mail compared without regard to letter case or surrounding white
+    space."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
+def email_case_variants(records: DataFrame) -> DataFrame:
+    """Addresses that reach the list under more than one spelling: per
+    ``email_key`` with at least two verbatim e-mails among the (not blank)
+    records, the number of spellings and of records. The verbatim e-mail is
+    the list's key, so each spelling becomes a receiver of its own.
+
+    Records are first counted per verbatim e-mail and then per key, both with
+    map-side partial counts, so a spelling shared by a huge number of records
+    costs one row per map task; spellings are counted, never collected."""
+    per_email = records.where(~is_blank("email")).groupBy("email").agg(F.count("*").alias("_n"))
+    return (per_email.groupBy(email_key("email").alias("email_key"))
+            .agg(F.count("*").alias("variants"), F.sum("_n").cast("bigint").alias("records"))
+            .where(F.col("variants") > 1))

@@ -319,6 +319,13 @@ MARKETPLACE_ACCOUNTS_REPORT_SQL = f"""
             WHERE s.customer_id = c.customer_id AND s.mail_status = 1) AS confirmed_subscriptions
     FROM shop_customers c WHERE {is_relay('c.email')}"""
 
+EMAIL_CASE_VARIANTS_SQL = f"""
+    SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_key,
+           count(DISTINCT email) AS variants, count(*) AS records
+    FROM ({FEEDS}) f WHERE {NOT_BLANK}
+    GROUP BY lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))
+    HAVING count(DISTINCT email) > 1"""
+
 CLASSIFY_RESPONSES_SQL = f"""
     SELECT request_id, group_id, email, http_status, http_status BETWEEN 200 AND 299 AS ok,
            CASE WHEN http_status BETWEEN 200 AND 299 THEN body END AS result,
@@ -395,6 +402,7 @@ ORACLE_SQL: dict[str, str] = {
     "merged_group_sizes": MERGED_GROUP_SIZES_SQL,
     "unsubscribed_in_target": UNSUBSCRIBED_IN_TARGET_SQL,
     "marketplace_accounts_report": MARKETPLACE_ACCOUNTS_REPORT_SQL,
+    "email_case_variants": EMAIL_CASE_VARIANTS_SQL,
     "classify_responses": CLASSIFY_RESPONSES_SQL,
     "export_summary": EXPORT_SUMMARY_SQL,
     "delivery_summary_by_day": DELIVERY_SUMMARY_BY_DAY_SQL,

@@ -20,8 +20,12 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    When the session names none (a local test session), a fresh folder is made
-    and registered, so that ``DataFrame.checkpoint()`` works as well.
+    It is registered as the checkpoint folder too, so that
+    ``DataFrame.checkpoint()`` writes there. Only a local-mode session that
+    names no folder gets a fresh temporary one: every process of such a
+    session shares one machine. A cluster session without
+    ``spark.checkpoint.dir`` is refused, because a folder local to the driver
+    is not visible to the executors.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -29,6 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and "
+                               "all executors; jobs keep snapshots, logs and state there")
         conf = tempfile.mkdtemp(prefix="listsync-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir().rstrip("/")

@@ -223,3 +223,17 @@ def test_blank_group_is_rejected_before_reading(spark):
         jobs.export_receivers(spark, "/nonexistent/folder", ExportConfig(group_id="  "))
     with pytest.raises(ConfigError):
         ExportConfig(pick="middle")
+
+
+def test_spellings_of_one_address_are_reported_once(spark):
+    from listsync.operators.reports import email_case_variants
+    # Made-up addresses: one person under three spellings, one under a single
+    # spelling used twice, and blank and missing e-mails that are never keys.
+    shop = Shop(spark, subscribers=[
+        subscriber(0, "Ann@X.test"), subscriber(0, "ann@x.test "), subscriber(0, "\tann@x.test"),
+        subscriber(0, "ann@x.test "), subscriber(0, "bob@x.test"), subscriber(0, "bob@x.test"),
+        subscriber(0, "   "), subscriber(0, None)])
+    rows = email_case_variants(union_feeds(None, subscriber_receivers(
+        shop.subscribers, shop.orders, shop.lines, shop.customers, shop.addresses,
+        shop.countries, CFG))).collect()
+    assert [(r.email_key, r.variants, r.records) for r in rows] == [("ann@x.test", 3, 4)]
