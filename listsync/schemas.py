@@ -62,6 +62,12 @@ RECORD_FIELDS = ["registered", "activated", "deactivated", "active", "source",
                  "attributes", "orders"]
 RECEIVER_COLUMNS = ["feed", "customer_id", "email"] + RECORD_FIELDS
 
+# A receiver record with its working columns, as both feeds produce it.
+RECEIVER = _schema(
+    ("feed", _S), ("customer_id", _L), ("email", _S), ("registered", _L), ("activated", _L),
+    ("deactivated", _L), ("active", T.BooleanType()), ("source", _S), ("attributes", ATTRIBUTES),
+    ("orders", ORDER_ITEMS))
+
 SHOP_TABLES = {
     "shop_customers": SHOP_CUSTOMERS,
     "shop_addresses": SHOP_ADDRESSES,

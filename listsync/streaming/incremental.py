@@ -2,23 +2,31 @@
 
 Subscriptions are read as a file stream under their declared schema. Each
 micro-batch builds the subscriber records of its confirmed rows (the other
-shop tables are read as they are), keeps one record per e-mail and upserts
-them into the current state of the target, which is written as a new
-snapshot named by the batch id. The stream's checkpoint holds the progress;
-the commit table holds which snapshot is current.
-
-The state keeps the winning record's customer id as a working column, so a
+shop tables are read as they are), keeps one record per e-mail and appends
+them to a record log as a folder named by its batch id; a row in the record
+commit table marks the folder complete. A micro-batch therefore costs in
+proportion to its own rows, never to the size of the target, and replaying
+a batch after a restart rewrites the same folder.
+
+When the stream has processed every available file, the run folds the
+committed records newer than the last snapshot into the target: one record
+per e-mail by the export's precedence, upserted into the previous snapshot
+(or the original target) and written once as a new snapshot, recorded in the
+snapshot commit table. The target is thus rewritten once per run, not once
+per micro-batch.
+
+The snapshot keeps the winning record's customer id as a working column, so a
 record only replaces one written earlier by the sync when it wins by the
 same precedence as a one-shot export (later registration, then greater
-customer id). A late row with an older subscription time therefore never
-replaces a newer record, and the final state does not depend on how rows
-were split into batches. Rows of the original target are replaced by any
-record. Replaying a batch after a restart is detected through the commit
-table and skipped.
+customer id). Picking the greatest record is associative, so a late row with
+an older subscription time never replaces a newer record and the final state
+does not depend on how rows were split into batches or runs. Rows of the
+original target are replaced by any record.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from listsync import schemas
@@ -27,7 +35,7 @@ from listsync.operators.feeds import latest_per_email
 from listsync.operators.subscribers import subscriber_receivers
 from listsync.operators.sync import TARGET_COLUMNS, group_rows, other_groups
 from listsync.sources.shop import ShopTables
-from listsync.streaming.commits import add_commit, is_committed, latest_commit
+from listsync.streaming.commits import add_commit, is_committed, latest_commit, read_commits
 
 STATE_SCHEMA = T.StructType(schemas.TARGET_SNAPSHOT.fields + [T.StructField("customer_id", T.LongType(), True)])
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
@@ -70,26 +78,64 @@ def upsert_state(state: DataFrame, records: DataFrame, group_id: str) -> DataFra
     return others.select(*STATE_COLUMNS).unionByName(j.select(*out))
 
 
+RECORD_COLUMNS = schemas.RECEIVER_COLUMNS
+
+
 def _read_state(spark, path):
     return spark.read.schema(STATE_SCHEMA).parquet(path).select(*STATE_COLUMNS)
 
 
+# The record log: receiver records under a partition column of batch ids.
+RECORD_LOG_SCHEMA = T.StructType(schemas.RECEIVER.fields + [T.StructField("batch", T.LongType(), True)])
+
+
+def committed_records(spark: SparkSession, state_dir: str, after: int) -> DataFrame:
+    """Records of the committed micro-batches with an id greater than
+    ``after``, read from the record log (partition column ``batch``)."""
+    commits = read_commits(spark, f"{state_dir}/record_commits").where(F.col("batch_id") > after)
+    try:
+        log = (spark.read.schema(RECORD_LOG_SCHEMA)
+               .option("basePath", f"{state_dir}/records").parquet(f"{state_dir}/records"))
+    except AnalysisException:
+        log = spark.createDataFrame([], RECORD_LOG_SCHEMA)
+    return (log.where(F.col("batch") > after)
+            .join(commits.select(F.col("batch_id").alias("batch")), "batch", "left_semi")
+            .select(*RECORD_COLUMNS))
+
+
+def fold_records(spark: SparkSession, state_dir: str, target: DataFrame, group_id: str):
+    """Upsert the records committed since the last snapshot into it and
+    write the result as a new snapshot; returns the snapshot's path, or None
+    while there is neither a snapshot nor a record."""
+    last = latest_commit(spark, f"{state_dir}/commits")
+    newest = latest_commit(spark, f"{state_dir}/record_commits")
+    done = -1 if last is None else int(last["batch_id"])
+    if newest is None or int(newest["batch_id"]) <= done:
+        return None if last is None else last["snapshot"]
+    state = initial_state(target) if last is None else _read_state(spark, last["snapshot"])
+    records = latest_per_email(committed_records(spark, state_dir, done))
+    through = int(newest["batch_id"])
+    path = f"{state_dir}/snapshots/through={through:012d}"
+    upsert_state(state, records, group_id).write.mode("overwrite") \
+        .partitionBy("group_id").parquet(path)
+    add_commit(spark, f"{state_dir}/commits", through, path)
+    return path
+
+
 def current_target(spark: SparkSession, state_dir: str, target: DataFrame) -> DataFrame:
-    """The target as the sync has left it so far."""
+    """The target as the last fold left it."""
     last = latest_commit(spark, f"{state_dir}/commits")
     state = initial_state(target) if last is None else _read_state(spark, last["snapshot"])
     return state.select(*TARGET_COLUMNS)
 
 
-def incremental_sync(spark: SparkSession, subscriptions_dir: str, shop: ShopTables,
-                     target: DataFrame, state_dir: str, config: ExportConfig,
-                     file_glob: str | None = None, max_files_per_trigger: int | None = None
-                     ) -> DataFrame:
-    """Process every subscription file available in ``subscriptions_dir``
-    (optionally only names matching ``file_glob``), then stop; resume from
-    ``state_dir`` on the next call. Returns the current target."""
-    group = config.require_group()
-    commits = f"{state_dir}/commits"
+def append_records(spark: SparkSession, subscriptions_dir: str, shop: ShopTables,
+                   state_dir: str, config: ExportConfig, file_glob: str | None = None,
+                   max_files_per_trigger: int | None = None) -> None:
+    """Stream every subscription file available in ``subscriptions_dir``
+    (optionally only names matching ``file_glob``) into the record log, then
+    stop; progress is kept in ``state_dir``."""
+    record_commits = f"{state_dir}/record_commits"
     reader = spark.readStream.schema(schemas.SHOP_SUBSCRIBERS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -97,19 +143,30 @@ def incremental_sync(spark: SparkSession, subscriptions_dir: str, shop: ShopTabl
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(subscriptions_dir)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, commits, batch_id):
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(spark, record_commits, batch_id):
             return
-        prev = latest_commit(spark, commits, before=batch_id)
-        state = initial_state(target) if prev is None else _read_state(spark, prev["snapshot"])
         records = latest_per_email(subscriber_receivers(
             batch, shop.orders, shop.lines, shop.customers, shop.addresses, shop.countries, config))
-        path = f"{state_dir}/snapshots/batch={batch_id:012d}"
-        upsert_state(state, records, group).write.mode("overwrite").partitionBy("group_id").parquet(path)
-        add_commit(spark, commits, batch_id, path)
+        path = f"{state_dir}/records/batch={batch_id}"
+        records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(path)
+        add_commit(spark, record_commits, batch_id, path)
 
-    query = (stream.writeStream.foreachBatch(apply_batch)
+    query = (stream.writeStream.foreachBatch(append_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def incremental_sync(spark: SparkSession, subscriptions_dir: str, shop: ShopTables,
+                     target: DataFrame, state_dir: str, config: ExportConfig,
+                     file_glob: str | None = None, max_files_per_trigger: int | None = None
+                     ) -> DataFrame:
+    """Append every available subscription file to the record log, fold the
+    new records into the target, then stop; resume from ``state_dir`` on the
+    next call. Returns the current target."""
+    group = config.require_group()
+    append_records(spark, subscriptions_dir, shop, state_dir, config, file_glob,
+                   max_files_per_trigger)
+    fold_records(spark, state_dir, target, group)
     return current_target(spark, state_dir, target)

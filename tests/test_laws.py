@@ -163,9 +163,12 @@ def land(df, staging, inbox, name):
     shutil.copy(part, f"{inbox}/{name}.parquet")
 
 
-def test_incremental_sync_equals_export_and_survives_restart(spark, tmp_path, root):
-    """Subscriptions arrive in three files, the first two before a stop; the
-    result equals the one-shot subscriber export. Rows are made up for the test."""
+@pytest.mark.parametrize("stop", ["after_fold", "before_fold"])
+def test_incremental_sync_equals_export_and_survives_restart(spark, tmp_path, root, stop):
+    """Subscriptions arrive in three files, the first two before a stop (after
+    a whole run, or after the stream but before the fold); the result equals
+    the one-shot subscriber export, and a run with nothing new changes
+    nothing. Rows are made up for the test."""
     base = Shop(spark,
                 subscribers=[],
                 target=[dict(receiver_id=1, group_id="g1", email="a@x.test", registered=1,
@@ -189,7 +192,8 @@ def test_incremental_sync_equals_export_and_survives_restart(spark, tmp_path, ro
     from listsync.plans.export import export_receivers
     from listsync.sources.shop import ShopTables
     from listsync.sources.target import read_target
-    from listsync.streaming.incremental import incremental_sync
+    from listsync.streaming.commits import read_commits
+    from listsync.streaming.incremental import append_records, incremental_sync
 
     cfg = ExportConfig(group_id="g1", relay_text="@marketplace.example", store_name="S")
     state = str(tmp_path / "state")
@@ -197,9 +201,15 @@ def test_incremental_sync_equals_export_and_survives_restart(spark, tmp_path, ro
     target = read_target(spark, shop_dir)
     for i, part in enumerate(parts):
         land(frame(spark, schemas.SHOP_SUBSCRIBERS, part), tmp_path / f"stage{i}", inbox, f"part{i}")
-        if i == 1:
+        if i == 1 and stop == "after_fold":
             incremental_sync(spark, str(inbox), shop, target, state, cfg, max_files_per_trigger=1)
+        elif i == 1:
+            append_records(spark, str(inbox), shop, state, cfg, max_files_per_trigger=1)
     streamed = incremental_sync(spark, str(inbox), shop, target, state, cfg, max_files_per_trigger=1)
+    snapshots = read_commits(spark, f"{state}/commits").count()
+    again = incremental_sync(spark, str(inbox), shop, target, state, cfg, max_files_per_trigger=1)
+    assert read_commits(spark, f"{state}/commits").count() == snapshots
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, streamed.collect()))
 
     all_subs = frame(spark, schemas.SHOP_SUBSCRIBERS, [r for p in parts for r in p])
     all_subs.write.parquet(str(tmp_path / "batch" / "shop_subscribers.parquet"))
