@@ -360,6 +360,12 @@ def email_case_variants(spark, data_dir, config=SHOP_SETTINGS):
     return RP.email_case_variants(U.union_feeds(_buyers(shop, config), _subscribers(shop, config)))
 
 
+def revoked_after_confirmation(spark, data_dir):
+    """E-mails whose latest subscription after a confirmed one is not
+    confirmed, which the export still sends."""
+    return RP.revoked_after_confirmation(_shop(spark, data_dir).subscribers)
+
+
 def unsubscribed_in_target(spark, data_dir, config=SHOP_SETTINGS):
     return RP.unsubscribed_in_target(_shop(spark, data_dir).subscribers, _target(spark, data_dir),
                                      config.require_group())

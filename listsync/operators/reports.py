@@ -65,3 +65,28 @@ def email_case_variants(records: DataFrame) -> DataFrame:
     return (per_email.groupBy(email_key("email").alias("email_key"))
             .agg(F.count("*").alias("variants"), F.sum("_n").cast("bigint").alias("records"))
             .where(F.col("variants") > 1))
+
+
+def revoked_after_confirmation(subscribers: DataFrame) -> DataFrame:
+    """E-mails (verbatim, not blank) with a confirmed subscription followed by
+    a later one in another status: the person revoked or re-entered the
+    opt-in, yet the export still sends the confirmed record.
+
+    Per e-mail: the number of confirmed rows, the latest confirmed
+    subscription time, and the latest non-confirmed subscription (time and
+    status, the greater status on a tie of times) when it is later than every
+    confirmed one. Rows with an unreadable time are counted but never
+    compared. One aggregation by e-mail, partially aggregated before the
+    shuffle."""
+    confirmed = F.col("mail_status") == 1
+    ts = F.col("subscribed_at")
+    other = ~confirmed & ts.isNotNull()
+    agg = (subscribers.where(~is_blank("email")).groupBy("email").agg(
+        F.count_if(confirmed).alias("confirmed_rows"),
+        F.max(F.when(confirmed, ts)).alias("last_confirmed_at"),
+        F.max_by(F.when(other, F.struct(ts.alias("at"), F.col("mail_status").alias("status"))),
+                 F.when(other, F.struct(ts, F.col("mail_status")))).alias("_later")))
+    return agg.where(F.col("_later.at") > F.col("last_confirmed_at")).select(
+        "email", F.col("confirmed_rows").cast("bigint").alias("confirmed_rows"),
+        "last_confirmed_at", F.col("_later.at").alias("revoked_at"),
+        F.col("_later.status").alias("revoked_status"))

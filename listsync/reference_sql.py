@@ -326,6 +326,20 @@ EMAIL_CASE_VARIANTS_SQL = f"""
     GROUP BY lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))
     HAVING count(DISTINCT email) > 1"""
 
+REVOKED_AFTER_CONFIRMATION_SQL = f"""
+    SELECT c.email, c.confirmed_rows, c.last_confirmed_at, o.subscribed_at AS revoked_at,
+           o.mail_status AS revoked_status
+    FROM (SELECT email, count(*) FILTER (WHERE mail_status = 1) AS confirmed_rows,
+                 max(subscribed_at) FILTER (WHERE mail_status = 1) AS last_confirmed_at
+          FROM shop_subscribers WHERE {NOT_BLANK} GROUP BY email) c
+    JOIN (SELECT email, subscribed_at, mail_status,
+                 row_number() OVER (PARTITION BY email
+                                    ORDER BY subscribed_at DESC, mail_status DESC) AS rn
+          FROM shop_subscribers
+          WHERE {NOT_BLANK} AND mail_status <> 1 AND subscribed_at IS NOT NULL) o
+      ON o.email = c.email AND o.rn = 1
+    WHERE o.subscribed_at > c.last_confirmed_at"""
+
 CLASSIFY_RESPONSES_SQL = f"""
     SELECT request_id, group_id, email, http_status, http_status BETWEEN 200 AND 299 AS ok,
            CASE WHEN http_status BETWEEN 200 AND 299 THEN body END AS result,
@@ -403,6 +417,7 @@ ORACLE_SQL: dict[str, str] = {
     "unsubscribed_in_target": UNSUBSCRIBED_IN_TARGET_SQL,
     "marketplace_accounts_report": MARKETPLACE_ACCOUNTS_REPORT_SQL,
     "email_case_variants": EMAIL_CASE_VARIANTS_SQL,
+    "revoked_after_confirmation": REVOKED_AFTER_CONFIRMATION_SQL,
     "classify_responses": CLASSIFY_RESPONSES_SQL,
     "export_summary": EXPORT_SUMMARY_SQL,
     "delivery_summary_by_day": DELIVERY_SUMMARY_BY_DAY_SQL,

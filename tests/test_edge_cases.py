@@ -237,3 +237,25 @@ def test_spellings_of_one_address_are_reported_once(spark):
         shop.subscribers, shop.orders, shop.lines, shop.customers, shop.addresses,
         shop.countries, CFG))).collect()
     assert [(r.email_key, r.variants, r.records) for r in rows] == [("ann@x.test", 3, 4)]
+
+
+def test_confirmation_followed_by_another_status_is_reported(spark):
+    from listsync.operators.reports import revoked_after_confirmation
+    # Made-up subscriptions: a later revocation, a tie between two later
+    # statuses, a re-confirmation, an unreadable time and a blank e-mail.
+    shop = Shop(spark, subscribers=[
+        subscriber(1, "a@x.test", when="2022-01-01 00:00:00", status=1),
+        subscriber(1, "a@x.test", when="2022-03-01 00:00:00", status=0),
+        subscriber(2, "b@x.test", when="2022-01-01 00:00:00", status=1),
+        subscriber(2, "b@x.test", when="2022-02-01 00:00:00", status=0),
+        subscriber(2, "b@x.test", when="2022-02-01 00:00:00", status=2),
+        subscriber(3, "c@x.test", when="2022-01-01 00:00:00", status=0),
+        subscriber(3, "c@x.test", when="2022-02-01 00:00:00", status=1),
+        subscriber(4, "d@x.test", when="2022-01-01 00:00:00", status=1),
+        subscriber(4, "d@x.test", when=None, status=0),
+        subscriber(5, " ", when="2022-01-01 00:00:00", status=1),
+        subscriber(5, " ", when="2022-05-01 00:00:00", status=0)])
+    rows = {r.email: r for r in revoked_after_confirmation(shop.subscribers).collect()}
+    assert set(rows) == {"a@x.test", "b@x.test"}
+    assert rows["a@x.test"].revoked_status == 0 and rows["a@x.test"].confirmed_rows == 1
+    assert rows["b@x.test"].revoked_status == 2
