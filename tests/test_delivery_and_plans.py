@@ -1,6 +1,8 @@
 """Delivery through a fake in-process transport, schema checks at the
 source, and the shape of the physical plans."""
 
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +134,19 @@ def test_scans_read_only_needed_columns(spark, root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [l for l in plan.splitlines() if "FileScan parquet" in l and "shop_orders" in l]
     assert scans and all("first_name" not in s for s in scans)
+
+
+def test_batches_fill_every_sender(spark):
+    from listsync.operators.delivery import spread_over_senders
+    from listsync.operators.ranking import assign_batches
+    # Made-up addresses: about two hundred batches in sixteen buckets, many
+    # more batches than senders, as in a real export.
+    emails = spark.range(20000).select(F.concat(F.lit("r"), F.col("id").cast("string"),
+                                               F.lit("@x.test")).alias("email"))
+    spread = spread_over_senders(assign_batches(emails, 100, 16), 16)
+    rows = spread.select("bucket", "batch", F.spark_partition_id().alias("p")).collect()
+    assert {r.p for r in rows} == set(range(16))
+    homes = collections.defaultdict(set)
+    for r in rows:
+        homes[(r.bucket, r.batch)].add(r.p)
+    assert all(len(p) == 1 for p in homes.values())

@@ -241,3 +241,23 @@ def test_delivery_outcome_stream_restart(spark, tmp_path, root):
     from listsync.operators.delivery import group_totals
     want = {tuple(r) for r in group_totals(log).collect()}
     assert got == want == again
+
+
+@pytest.mark.parametrize("job", ["buyer_receivers", "subscriber_receivers", "sync_diff_counts"])
+def test_results_do_not_depend_on_file_layout_or_partitions(spark, root, tmp_path, job):
+    """The same tables split into several files in another row order, read
+    with another shuffle partition count, give the same rows."""
+    from tests.compare import spark_rows
+    src = f"{root}/sf0.01"
+    for name in ["shop_customers", "shop_addresses", "shop_countries", "shop_orders",
+                 "shop_order_lines", "shop_subscribers", "target_receivers"]:
+        (spark.read.parquet(f"{src}/{name}.parquet").repartition(7)
+         .write.parquet(str(tmp_path / f"{name}.parquet")))
+    want = spark_rows(getattr(jobs, job)(spark, src))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        got = spark_rows(getattr(jobs, job)(spark, str(tmp_path)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert got == want
