@@ -376,7 +376,7 @@ DELIVERY_OUTCOME_STREAM_SQL = f"""
     FROM delivery_log GROUP BY group_id"""
 
 # Job name -> the statement of its result.
-ORACLE_SQL: dict[str, str] = {
+STATEMENT_BY_JOB: dict[str, str] = {
     "scan_shop_tables": SCAN_SHOP_TABLES_SQL,
     "scan_target_receivers": SCAN_TARGET_RECEIVERS_SQL,
     "confirmed_subscribers": CONFIRMED_SUBSCRIBERS_SQL,
