@@ -206,6 +206,15 @@ def subscriber_order_history(spark, data_dir, config=SHOP_SETTINGS):
                                       config.currency, config.store_name)
 
 
+def subscriber_order_items(spark, data_dir, config=SHOP_SETTINGS):
+    """Every subscribing customer's order history as one row per item with its
+    position, built without gathering any history in one task."""
+    shop = _shop(spark, data_dir)
+    return S.subscriber_order_items(shop.orders, shop.lines,
+                                    FL.confirmed_subscribers(shop.subscribers),
+                                    config.currency, config.store_name)
+
+
 def subscriber_order_join(spark, data_dir, config=SHOP_SETTINGS):
     return _subscriber_base(spark, data_dir, config).select("customer_id", "email", "orders")
 

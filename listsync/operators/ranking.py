@@ -15,36 +15,55 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from listsync.operators.joins import broadcast_if_small
 from listsync.workspace import shared_dir
 
+# Offsets of grouped numbering are broadcast up to this many rows (one per
+# group and partition); beyond it they are joined by a shuffle.
+OFFSETS_BROADCAST_ROWS = 1_000_000
+
 
 def _sort_key(c):
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
 
 
 def number_rows(df: DataFrame, order_by: list, num_partitions: int | None = None,
-                position: str = "position") -> DataFrame:
+                position: str = "position", within: list[str] = ()) -> DataFrame:
     """``df`` with a 1-based ``position`` column in the given order (each key
-    ascending, nulls last). Rows equal in every key are numbered in an
-    unspecified but fixed order; a unique row id is added as a last key, so
-    that even a huge group of equal rows is split over range partitions."""
+    ascending, nulls last), counted over all rows or, with ``within``, afresh
+    inside each group of those columns. Rows equal in every key are numbered
+    in an unspecified but fixed order; a unique row id is added as a last key,
+    so that even a huge group of equal rows is split over range partitions.
+
+    With ``within``, rows are range partitioned by the group columns first,
+    so a group holding a large share of all rows spans many partitions. Each
+    (partition, group) pair learns its offset inside the group from a table
+    with at most one row per group plus one per partition; a window over that
+    table sees at most one row per partition for any group."""
     spark = df.sparkSession
     shared_dir(spark)
+    within = list(within)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [_sort_key(c) for c in order_by] + [F.col("_row").asc()]
+    keys = ([F.col(c).asc_nulls_last() for c in within] + [_sort_key(c) for c in order_by]
+            + [F.col("_row").asc()])
     indexed = (df.withColumn("_row", F.monotonically_increasing_id())
                .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_index", F.monotonically_increasing_id())
                .checkpoint(eager=True))
-    sizes = indexed.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_index").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first",
+    sizes = indexed.groupBy("_part", *within).agg(F.count("*").alias("_n"),
+                                                  F.min("_index").alias("_first"))
+    before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *[F.col(c).alias(f"_g_{c}") for c in within], "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (indexed.join(F.broadcast(offsets), "_part")
+    cond = indexed["_part"] == offsets["_part"]
+    for c in within:
+        cond = cond & indexed[c].eqNullSafe(offsets[f"_g_{c}"])
+    small = F.broadcast(offsets) if not within else broadcast_if_small(offsets, OFFSETS_BROADCAST_ROWS)
+    return (indexed.join(small, cond).drop(offsets["_part"])
             .withColumn(position, (F.col("_offset") + F.col("_index") - F.col("_first") + 1)
                         .cast("bigint"))
-            .drop("_row", "_part", "_index", "_first", "_offset"))
+            .drop("_row", "_part", "_index", "_first", "_offset", *[f"_g_{c}" for c in within]))
 
 
 def page_of(position: str, size: int) -> Column:

@@ -20,6 +20,7 @@ from listsync.functions.text import latin1
 from listsync.functions.time import epoch_seconds
 from listsync.operators.filters import confirmed_subscribers, exclude_marketplace_accounts
 from listsync.operators.joins import broadcast_if_small
+from listsync.operators.ranking import number_rows
 
 GUEST_ID = 0
 COUNTRY_BROADCAST_ROWS = 100_000
@@ -50,6 +51,29 @@ def subscriber_order_history(orders: DataFrame, lines: DataFrame, confirmed: Dat
         F.transform(entries, lambda e: e["item"]).alias("orders"))
 
 
+HISTORY_ORDER = ["purchased_at", "order_id", "product_id", "price", "quantity", "product_name"]
+
+
+def subscriber_order_items(orders: DataFrame, lines: DataFrame, confirmed: DataFrame,
+                           currency: str, store: str) -> DataFrame:
+    """The same history as :func:`subscriber_order_history`, one row per
+    order item with its 1-based ``position`` in the customer's history.
+
+    No customer's history is gathered in one place: rows are range
+    partitioned by customer and history order, so the history of a customer
+    holding a large share of all lines is spread over many tasks and numbered
+    there. Use this form to store, page or send very long histories."""
+    ids = confirmed.where(_member()).select("customer_id").distinct()
+    o = (orders.where(_member()).select("order_id", "customer_id", "purchased_at")
+         .join(ids, "customer_id", "left_semi"))
+    l = lines.select("order_id", "product_id", "product_name", "price", "quantity")
+    numbered = number_rows(o.join(l, "order_id", "inner"), HISTORY_ORDER, within=["customer_id"])
+    return numbered.select("customer_id", "position", "order_id", "product_id",
+                           latin1("product_name").alias("product"), "price",
+                           F.lit(currency).alias("currency"), F.col("quantity").alias("amount"),
+                           F.lit(store).alias("source"))
+
+
 def country_name_lookup(addresses: DataFrame, countries: DataFrame) -> DataFrame:
     """Each address with the name of its country; null when the id is null,
     0 or unknown. The country table is broadcast only below a checked size."""

@@ -228,6 +228,17 @@ PAGED_BUYER_FEED_SQL = f"""
 
 SUBSCRIBER_ORDER_HISTORY_SQL = HISTORY
 
+SUBSCRIBER_ORDER_ITEMS_SQL = f"""
+    SELECT o.customer_id,
+           row_number() OVER (PARTITION BY o.customer_id ORDER BY o.purchased_at ASC NULLS LAST,
+                              o.order_id, l.product_id, l.price, l.quantity, l.product_name)
+             AS position,
+           o.order_id, l.product_id, {latin1('l.product_name')} AS product, l.price,
+           'EUR' AS currency, l.quantity AS amount, '{STORE}' AS source
+    FROM shop_orders o JOIN shop_order_lines l ON o.order_id = l.order_id
+    WHERE o.customer_id <> 0
+      AND o.customer_id IN (SELECT customer_id FROM shop_subscribers WHERE mail_status = 1)"""
+
 SUBSCRIBER_ORDER_JOIN_SQL = f"SELECT customer_id, email, orders FROM ({SUBSCRIBER_BASE}) s"
 
 DEFAULT_ADDRESS_JOIN_SQL = f"""
@@ -398,6 +409,7 @@ STATEMENT_BY_JOB: dict[str, str] = {
     "buyers_by_purchase_date": BUYERS_BY_PURCHASE_DATE_SQL,
     "paged_buyer_feed": PAGED_BUYER_FEED_SQL,
     "subscriber_order_history": SUBSCRIBER_ORDER_HISTORY_SQL,
+    "subscriber_order_items": SUBSCRIBER_ORDER_ITEMS_SQL,
     "subscriber_order_join": SUBSCRIBER_ORDER_JOIN_SQL,
     "default_address_join": DEFAULT_ADDRESS_JOIN_SQL,
     "country_name_lookup": COUNTRY_NAME_LOOKUP_SQL,

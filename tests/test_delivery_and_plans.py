@@ -121,7 +121,9 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["buyer_receivers", "subscriber_receivers", "latest_per_email"])
+@pytest.mark.parametrize("job", ["buyer_receivers", "subscriber_receivers", "latest_per_email",
+                                 "subscriber_order_items", "email_case_variants",
+                                 "revoked_after_confirmation"])
 def test_feeds_stay_in_the_jvm(spark, root, job):
     plan = _plan(getattr(jobs, job)(spark, f"{root}/sf0.01"))
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:

@@ -261,3 +261,30 @@ def test_results_do_not_depend_on_file_layout_or_partitions(spark, root, tmp_pat
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert got == want
+
+
+def test_number_rows_within_groups_with_a_hot_group(spark):
+    """Group 1 holds 70% of the rows; every group is numbered 1..n in key
+    order, with ties and null keys included."""
+    df = spark.range(6000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 5 + 2).alias("g"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") % 300).alias("k"))
+    rows = ranking.number_rows(df, ["k"], num_partitions=8, within=["g"]).collect()
+    by_group = collections.defaultdict(list)
+    for r in rows:
+        by_group[r.g].append((r.position, r.k))
+    assert by_group[1] and len(by_group[1]) == 4200
+    for g, items in by_group.items():
+        items.sort()
+        assert [p for p, _ in items] == list(range(1, len(items) + 1)), g
+        keys = [k for _, k in items]
+        present = [k for k in keys if k is not None]
+        assert keys == present + [None] * (len(keys) - len(present)) and present == sorted(present)
+
+
+def test_flat_history_equals_nested_history(spark, data_dir):
+    nested = jobs.subscriber_order_history(spark, data_dir).select(
+        "customer_id", F.posexplode("orders").alias("pos", "item")).select(
+        "customer_id", (F.col("pos") + 1).alias("position"), "item.*").collect()
+    flat = jobs.subscriber_order_items(spark, data_dir).collect()
+    assert sorted(map(tuple, flat)) == sorted(map(tuple, nested))
