@@ -422,6 +422,12 @@ def retry_candidates(spark, data_dir):
     return D.retry_candidates(TG.read_delivery_log(spark, data_dir))
 
 
+def recovery_after_failure(spark, data_dir):
+    """Receivers whose requests failed, and whether and when a later request
+    went through."""
+    return D.recovery_after_failure(TG.read_delivery_log(spark, data_dir))
+
+
 def delivery_errors_by_message(spark, data_dir):
     return D.delivery_errors_by_message(TG.read_delivery_log(spark, data_dir))
 

@@ -376,6 +376,14 @@ RETRY_CANDIDATES_SQL = f"""
           FROM delivery_log) t
     WHERE rn = 1 AND {FAILED}"""
 
+RECOVERY_AFTER_FAILURE_SQL = f"""
+    SELECT f.group_id, f.email, f.failed, f.first_failed_at,
+           (SELECT min(s.ts) FROM delivery_log s
+            WHERE s.group_id = f.group_id AND s.email = f.email
+              AND s.http_status BETWEEN 200 AND 299 AND s.ts > f.first_failed_at) AS recovered_at
+    FROM (SELECT group_id, email, count(*) AS failed, min(ts) AS first_failed_at
+          FROM delivery_log WHERE {FAILED} GROUP BY group_id, email) f"""
+
 DELIVERY_ERRORS_BY_MESSAGE_SQL = f"""
     SELECT http_status, {MESSAGE} AS message, count(*) AS requests,
            count(DISTINCT email) AS emails, min(ts) AS first_ts, max(ts) AS last_ts
@@ -434,6 +442,7 @@ STATEMENT_BY_JOB: dict[str, str] = {
     "export_summary": EXPORT_SUMMARY_SQL,
     "delivery_summary_by_day": DELIVERY_SUMMARY_BY_DAY_SQL,
     "retry_candidates": RETRY_CANDIDATES_SQL,
+    "recovery_after_failure": RECOVERY_AFTER_FAILURE_SQL,
     "delivery_errors_by_message": DELIVERY_ERRORS_BY_MESSAGE_SQL,
     "delivery_outcome_stream": DELIVERY_OUTCOME_STREAM_SQL,
 }

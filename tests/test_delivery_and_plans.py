@@ -152,3 +152,23 @@ def test_batches_fill_every_sender(spark):
     for r in rows:
         homes[(r.bucket, r.batch)].add(r.p)
     assert all(len(p) == 1 for p in homes.values())
+
+
+def test_recovery_counts_only_successes_after_the_first_failure(spark):
+    import datetime as dt
+    t = lambda h: dt.datetime(2024, 1, 1, h)
+    # Made-up log rows: a retried failure that recovers, one that never does,
+    # a success that came before the failure, and a receiver that never failed.
+    rows = [(1, t(1), "g", "POST", "/p", "a@x.test", 500, None),
+            (2, t(2), "g", "POST", "/p", "a@x.test", 0, None),
+            (3, t(3), "g", "POST", "/p", "a@x.test", 201, "{}"),
+            (4, t(4), "g", "POST", "/p", "a@x.test", 200, "{}"),
+            (5, t(1), "g", "PUT", "/p/b", "b@x.test", 404, "x"),
+            (6, t(1), "g", "POST", "/p", "c@x.test", 200, "{}"),
+            (7, t(2), "g", "POST", "/p", "c@x.test", 503, ""),
+            (8, t(1), "g", "POST", "/p", "d@x.test", 200, "{}")]
+    log = spark.createDataFrame(rows, schemas.DELIVERY_LOG)
+    got = {r.email: (r.failed, r.first_failed_at, r.recovered_at)
+           for r in D.recovery_after_failure(log).collect()}
+    assert got == {"a@x.test": (2, t(1), t(3)), "b@x.test": (1, t(1), None),
+                   "c@x.test": (1, t(2), None)}
