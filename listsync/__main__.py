@@ -1,6 +1,6 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit --py-files listsync.zip -m listsync JOB DATA_DIR OUT [--group ID]
+    spark-submit --py-files listsync.zip listsync/__main__.py JOB DATA_DIR OUT [--group ID]
         [--subscribers-only] [--as-of SECONDS] [--zone ZONE] [--store NAME]
 
 JOB is the name of a function in :mod:`listsync.jobs` (for example
