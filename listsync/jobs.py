@@ -315,7 +315,7 @@ def upsert_plan(spark, data_dir, config=SHOP_SETTINGS):
 def request_plan(spark, data_dir, config=SHOP_SETTINGS):
     group = config.require_group()
     rec = _receivers(_shop(spark, data_dir), config)
-    return D.request_plan(rec, SY.upsert_plan(rec, _target(spark, data_dir), group), group)
+    return D.request_plan(rec, _target(spark, data_dir), group)
 
 
 def batched_request_plan(spark, data_dir, config=SHOP_SETTINGS):

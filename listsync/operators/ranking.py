@@ -102,12 +102,19 @@ def assign_batches(df: DataFrame, size: int, buckets: int, spread: int | None =
     Sub-bucket sizes (a table of ``buckets * spread`` rows) give each
     sub-bucket its offset inside the bucket; rows are then numbered inside
     their sub-bucket. No window ever sees a whole bucket.
+
+    Sizes and numbers are two passes over the rows, so the keyed rows are
+    checkpointed once to the shared checkpoint folder and both passes read
+    them there, instead of computing ``df`` twice; this also cuts the lineage
+    before whatever consumes the batches.
     """
     spark = df.sparkSession
     if spread is None:
         spread = max(1, (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))) // buckets)
-    keyed = df.withColumn("bucket", F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int")) \
-              .withColumn("_sub", F.pmod(F.xxhash64(F.lit("sub"), "email"), F.lit(spread)).cast("int"))
+    shared_dir(spark)
+    keyed = (df.withColumn("bucket", F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int"))
+             .withColumn("_sub", F.pmod(F.xxhash64(F.lit("sub"), "email"), F.lit(spread)).cast("int"))
+             .checkpoint(eager=True))
     sizes = keyed.groupBy("bucket", "_sub").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("bucket").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("bucket", "_sub", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

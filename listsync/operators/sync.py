@@ -27,13 +27,17 @@ def other_groups(target: DataFrame, group_id: str) -> DataFrame:
     return target.where(~F.col("group_id").eqNullSafe(F.lit(group_id)))
 
 
-def upsert_plan(receivers: DataFrame, target: DataFrame, group_id: str) -> DataFrame:
+def upsert_plan(receivers: DataFrame, target: DataFrame, group_id: str,
+                carry: list = ()) -> DataFrame:
     """Label each de-duplicated receiver 'update' when its e-mail (verbatim)
-    already exists in the group, else 'insert'."""
+    already exists in the group, else 'insert'. ``carry`` names further
+    columns (or gives column expressions over the receivers) to keep, so that
+    a caller needing more than the label reads the receivers only once."""
     existing = group_rows(target, group_id).select("email", F.lit(True).alias("_exists"))
     return receivers.join(existing, "email", "left").select(
         "email", "feed", "customer_id",
-        F.when(F.col("_exists"), F.lit("update")).otherwise(F.lit("insert")).alias("action"))
+        F.when(F.col("_exists"), F.lit("update")).otherwise(F.lit("insert")).alias("action"),
+        *carry)
 
 
 def merge_receivers(target: DataFrame, receivers: DataFrame, group_id: str) -> DataFrame:

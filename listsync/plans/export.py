@@ -14,7 +14,7 @@ from listsync.operators.delivery import (Transport, classify_responses, deliver_
 from listsync.operators.feeds import latest_per_email, union_feeds
 from listsync.operators.ranking import assign_batches
 from listsync.operators.subscribers import subscriber_receivers
-from listsync.operators.sync import merge_receivers, read_snapshot, upsert_plan, write_snapshot
+from listsync.operators.sync import merge_receivers, read_snapshot, write_snapshot
 from listsync.sources.shop import ShopTables
 
 
@@ -49,8 +49,7 @@ def planned_requests(shop: ShopTables, target: DataFrame, config: ExportConfig)
     """The upsert requests of an export, split into delivery batches."""
     group = config.require_group()
     rec = receivers(shop, config)
-    plan = request_plan(rec, upsert_plan(rec, target, group), group)
-    return assign_batches(plan, config.batch_size, config.buckets)
+    return assign_batches(request_plan(rec, target, group), config.batch_size, config.buckets)
 
 
 def export_receivers_rest(spark: SparkSession, shop_location: str, target: DataFrame,
