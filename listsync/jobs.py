@@ -184,11 +184,27 @@ def buyers_by_purchase_date(spark, data_dir, config=SHOP_SETTINGS):
 
 def paged_buyer_feed(spark, data_dir, config=SHOP_SETTINGS):
     """The page of a hundred on which a paged export sends each buyer record.
-    Pages are cut before accounts are checked, so a page may hold fewer."""
-    pos = _representatives_by_date(spark, data_dir, config).select("customer_id", "position")
-    b = _buyers(_shop(spark, data_dir), config).select("customer_id", "email")
-    return b.join(pos, "customer_id", "inner").select(
-        "customer_id", "email", "position", R.page_of("position", config.batch_size).alias("page"))
+    Pages are cut before accounts are checked, so a page may hold fewer.
+
+    A buyer record carries its representative order's e-mail, so the numbered
+    representative lines of customers with an account that may be mailed are
+    the records, without building the feed a second time. With the order
+    e-mail filter on, the filtered feed may pick another order, so the
+    records come from the feed itself."""
+    shop = _shop(spark, data_dir)
+    if config.filter_order_email:
+        numbered = _representatives_by_date(spark, data_dir, config).select("customer_id", "position")
+        records = _buyers(shop, config).select("customer_id", "email")
+        paged = records.join(numbered, "customer_id", "inner")
+    else:
+        rep = O.buyer_representative_line(shop.orders, shop.lines, config.pick)
+        numbered = R.number_rows(rep.select("customer_id", "email", "purchased_at"),
+                                 ["purchased_at", "customer_id"])
+        accounts = B.eligible_accounts(shop.customers, config.relay_text).select("customer_id")
+        paged = (numbered.where(F.col("customer_id") != B.GUEST_ID)
+                 .join(accounts, "customer_id", "left_semi"))
+    return paged.select("customer_id", "email", "position",
+                        R.page_of("position", config.batch_size).alias("page"))
 
 
 # Subscribers ---------------------------------------------------------------
