@@ -1,4 +1,5 @@
-"""Small hand-built tables under the declared schemas."""
+"""Small hand-built tables under the declared schemas. The default names,
+addresses and e-mails are made up for the tests."""
 
 from __future__ import annotations
 

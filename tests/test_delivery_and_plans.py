@@ -1,5 +1,6 @@
 """Delivery through a fake in-process transport, schema checks at the
-source, and the shape of the physical plans."""
+source, and the shape of the physical plans. The transport's responses and
+error bodies, and any hand-built rows, are made up for the tests."""
 
 import collections
 

@@ -1,4 +1,5 @@
-"""Hand-written rows for each semantic decision of the export."""
+"""Hand-written rows for each semantic decision of the export. Every name,
+e-mail address, address and order here is made up for the tests."""
 
 import json
 

@@ -1,5 +1,6 @@
 """Laws of the jobs whose exact output is open, checked on the shop tables
-and against brute-force versions."""
+and against brute-force versions. Hand-built rows here are made up for the
+tests."""
 
 import collections
 import json
