@@ -59,11 +59,11 @@ def _best(pick, col):
 def best_line_per_order(lines: DataFrame, pick: str = "first") -> DataFrame:
     """Each order's representative line, by product id, price, quantity and
     product name (the raw Latin-1 bytes, whose order is the code-point order
-    of the text)."""
-    line = F.struct(_key(pick, *LINE_KEYS).alias("k"),
-                    F.struct(*[F.col(c) for c in LINE_KEYS]).alias("v"))
-    return (lines.groupBy("order_id").agg(_best(pick, line).alias("line"))
-            .select("order_id", F.col("line.v").alias("line")))
+    of the text). The sort key holds the values themselves, so the partial
+    aggregate shuffles each field once."""
+    best = lines.groupBy("order_id").agg(_best(pick, _key(pick, *LINE_KEYS)).alias("k"))
+    return best.select("order_id", F.struct(*[F.col(f"k.v{i}").alias(c)
+                                              for i, c in enumerate(LINE_KEYS)]).alias("line"))
 
 
 ORDER_FIELDS = ["email", "first_name", "last_name", "street", "city", "zip", "country"]
@@ -90,8 +90,9 @@ def representative_orders(orders: DataFrame, lines: DataFrame, pick: str = "firs
     keys = _key(pick, "purchased_at", "order_id", "line.product_id", "line.price",
                 "line.quantity", "line.product_name")
     order_fields = list(order_fields)
-    rep = F.struct(keys.alias("k"), F.struct("order_id", "purchased_at", *order_fields,
-                                             "line").alias("v"))
+    # The key carries purchase time, order id and the line; only the other
+    # order fields follow it, so no value travels twice through the shuffle.
+    rep = F.struct(keys.alias("k"), *[F.col(c) for c in order_fields])
     o = orders.select("order_id", "customer_id", "purchased_at", "status_id", *order_fields)
     if cancelled_status_id is None:
         joined = o.join(per_order, "order_id", "inner")
@@ -113,9 +114,10 @@ def representative_orders(orders: DataFrame, lines: DataFrame, pick: str = "firs
                .agg(_best(pick, F.col("rep")).alias("rep"),
                     F.sum("valid").cast("bigint").alias("valid_orders"))
                .where(F.col("rep").isNotNull()))
-    cols = ["customer_id"] + [F.col(f"rep.v.{c}").alias(c) for c in
-                              ["order_id", "purchased_at"] + order_fields]
-    cols += [F.col(f"rep.v.line.{c}").alias(c) for c in LINE_KEYS]
+    cols = ["customer_id", F.col("rep.k.v1").alias("order_id"),
+            F.col("rep.k.v0").alias("purchased_at")]
+    cols += [F.col(f"rep.{c}").alias(c) for c in order_fields]
+    cols += [F.col(f"rep.k.v{i + 2}").alias(c) for i, c in enumerate(LINE_KEYS)]
     if "valid_orders" in agg.columns:
         cols.append("valid_orders")
     return agg.select(*cols)

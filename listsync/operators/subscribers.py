@@ -24,6 +24,7 @@ from listsync.operators.ranking import number_rows
 
 GUEST_ID = 0
 COUNTRY_BROADCAST_ROWS = 100_000
+HISTORY_ORDER = ["purchased_at", "order_id", "product_id", "price", "quantity", "product_name"]
 PROFILE_COLUMNS = ["gender", "company", "street", "city", "zip", "country_id", "country_name"]
 
 
@@ -41,17 +42,16 @@ def subscriber_order_history(orders: DataFrame, lines: DataFrame, confirmed: Dat
          .join(ids, "customer_id", "left_semi"))
     l = lines.select("order_id", "product_id", "product_name", "price", "quantity")
     j = o.join(l, "order_id", "inner")
-    key = asc_nulls_last("purchased_at", "order_id", "product_id", "price", "quantity",
-                         "product_name")
-    item = F.struct(F.col("order_id"), F.col("product_id"), latin1("product_name").alias("product"),
-                    F.col("price"), F.lit(currency).alias("currency"),
-                    F.col("quantity").alias("amount"), F.lit(store).alias("source"))
-    entries = F.sort_array(F.collect_list(F.struct(key.alias("k"), item.alias("item"))))
-    return j.groupBy("customer_id").agg(
-        F.transform(entries, lambda e: e["item"]).alias("orders"))
-
-
-HISTORY_ORDER = ["purchased_at", "order_id", "product_id", "price", "quantity", "product_name"]
+    # Only the sort key is collected: it holds every value an item needs, so
+    # the partial lists carry each field once and no constant text; items are
+    # shaped after sorting.
+    key = asc_nulls_last(*HISTORY_ORDER)
+    entries = F.sort_array(F.collect_list(key))
+    item = lambda e: F.struct(
+        e["v1"].alias("order_id"), e["v2"].alias("product_id"), latin1(e["v5"]).alias("product"),
+        e["v3"].alias("price"), F.lit(currency).alias("currency"), e["v4"].alias("amount"),
+        F.lit(store).alias("source"))
+    return j.groupBy("customer_id").agg(F.transform(entries, item).alias("orders"))
 
 
 def subscriber_order_items(orders: DataFrame, lines: DataFrame, confirmed: DataFrame,
