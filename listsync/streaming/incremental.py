@@ -9,11 +9,12 @@ proportion to its own rows, never to the size of the target, and replaying
 a batch after a restart rewrites the same folder.
 
 When the stream has processed every available file, the run folds the
-committed records newer than the last snapshot into the target: one record
+committed records newer than the last snapshot into the group: one record
 per e-mail by the export's precedence, upserted into the previous snapshot
-(or the original target) and written once as a new snapshot, recorded in the
-snapshot commit table. The target is thus rewritten once per run, not once
-per micro-batch.
+(or the group's rows of the original target) and written once as a new
+snapshot of the group's rows, recorded in the snapshot commit table. The
+group is thus rewritten once per run, not once per micro-batch, and other
+groups, which the sync never changes, are not rewritten at all.
 
 The snapshot keeps the winning record's customer id as a working column, so a
 record only replaces one written earlier by the sync when it wins by the
@@ -52,12 +53,11 @@ def _rank(prefix: str) -> F.Column:
     return F.struct(reg.isNotNull(), reg, F.col(prefix + "customer_id"))
 
 
-def upsert_state(state: DataFrame, records: DataFrame, group_id: str) -> DataFrame:
-    """Merge one record per e-mail into the state: a record replaces a row of
-    the original target, and replaces a row written earlier by the sync only
-    when it ranks higher."""
-    others = other_groups(state, group_id)
-    rows = group_rows(state, group_id).select(
+def upsert_group(state: DataFrame, records: DataFrame, group_id: str) -> DataFrame:
+    """Merge one record per e-mail into the rows of ``group_id``: a record
+    replaces a row of the original target, and replaces a row written earlier
+    by the sync only when it ranks higher."""
+    rows = state.select(
         "email", *[F.col(c).alias(f"t_{c}") for c in STATE_COLUMNS if c not in ("email", "group_id")])
     src = records.select("email", "customer_id", *schemas.RECORD_FIELDS).select(
         "email", *[F.col(c).alias(f"s_{c}") for c in ["customer_id"] + schemas.RECORD_FIELDS],
@@ -75,7 +75,7 @@ def upsert_state(state: DataFrame, records: DataFrame, group_id: str) -> DataFra
             out.append(F.col("email"))
         else:
             out.append(F.when(take, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
-    return others.select(*STATE_COLUMNS).unionByName(j.select(*out))
+    return j.select(*out)
 
 
 RECORD_COLUMNS = schemas.RECEIVER_COLUMNS
@@ -104,29 +104,41 @@ def committed_records(spark: SparkSession, state_dir: str, after: int) -> DataFr
 
 
 def fold_records(spark: SparkSession, state_dir: str, target: DataFrame, group_id: str):
-    """Upsert the records committed since the last snapshot into it and
-    write the result as a new snapshot; returns the snapshot's path, or None
-    while there is neither a snapshot nor a record."""
+    """Upsert the records committed since the last snapshot into the group's
+    rows and write them as a new snapshot; returns the snapshot's path, or
+    None while there is neither a snapshot nor a record.
+
+    A snapshot holds the synced group's rows only: the sync never changes
+    another group, so those are read from the target as it is."""
     last = latest_commit(spark, f"{state_dir}/commits")
     newest = latest_commit(spark, f"{state_dir}/record_commits")
     done = -1 if last is None else int(last["batch_id"])
     if newest is None or int(newest["batch_id"]) <= done:
         return None if last is None else last["snapshot"]
-    state = initial_state(target) if last is None else _read_state(spark, last["snapshot"])
     records = latest_per_email(committed_records(spark, state_dir, done))
     through = int(newest["batch_id"])
     path = f"{state_dir}/snapshots/through={through:012d}"
-    upsert_state(state, records, group_id).write.mode("overwrite") \
-        .partitionBy("group_id").parquet(path)
+    upsert_group(_group_state(spark, state_dir, target, group_id, last), records, group_id) \
+        .write.mode("overwrite").parquet(path)
     add_commit(spark, f"{state_dir}/commits", through, path)
     return path
 
 
-def current_target(spark: SparkSession, state_dir: str, target: DataFrame) -> DataFrame:
-    """The target as the last fold left it."""
+def _group_state(spark, state_dir, target, group_id, last):
+    if last is None:
+        return group_rows(initial_state(target), group_id)
+    return _read_state(spark, last["snapshot"])
+
+
+def current_target(spark: SparkSession, state_dir: str, target: DataFrame,
+                   group_id: str) -> DataFrame:
+    """The target as the last fold left it: the group's rows from the last
+    snapshot, every other group as the target holds it."""
     last = latest_commit(spark, f"{state_dir}/commits")
-    state = initial_state(target) if last is None else _read_state(spark, last["snapshot"])
-    return state.select(*TARGET_COLUMNS)
+    others = other_groups(initial_state(target), group_id)
+    group = _group_state(spark, state_dir, target, group_id, last)
+    return others.select(*STATE_COLUMNS).unionByName(group.select(*STATE_COLUMNS)) \
+        .select(*TARGET_COLUMNS)
 
 
 def append_records(spark: SparkSession, subscriptions_dir: str, shop: ShopTables,
@@ -169,4 +181,4 @@ def incremental_sync(spark: SparkSession, subscriptions_dir: str, shop: ShopTabl
     append_records(spark, subscriptions_dir, shop, state_dir, config, file_glob,
                    max_files_per_trigger)
     fold_records(spark, state_dir, target, group)
-    return current_target(spark, state_dir, target)
+    return current_target(spark, state_dir, target, group)
