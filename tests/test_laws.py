@@ -289,3 +289,36 @@ def test_flat_history_equals_nested_history(spark, data_dir):
         "customer_id", (F.col("pos") + 1).alias("position"), "item.*").collect()
     flat = jobs.subscriber_order_items(spark, data_dir).collect()
     assert sorted(map(tuple, flat)) == sorted(map(tuple, nested))
+
+
+def test_grouped_numbering_matches_a_sort_for_random_rows(spark):
+    """Random groups (one often dominant), keys with nulls and ties, and a
+    random partition count: positions are 1..n inside each group in key
+    order, nulls last."""
+    from hypothesis import given, settings, strategies as st
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("g", T.IntegerType()), T.StructField("k", T.IntegerType())])
+    rows_st = st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3, None]),
+                                 st.one_of(st.none(), st.integers(0, 20))),
+                       min_size=1, max_size=120)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows=rows_st, parts=st.integers(1, 9))
+    def check(rows, parts):
+        df = spark.createDataFrame(rows, schema)
+        got = ranking.number_rows(df, ["k"], num_partitions=parts, within=["g"]).collect()
+        by_group = collections.defaultdict(list)
+        for r in got:
+            by_group[r.g].append((r.position, r.k))
+        want = collections.defaultdict(list)
+        for g, k in rows:
+            want[g].append(k)
+        assert set(by_group) == set(want)
+        for g, items in by_group.items():
+            items.sort()
+            assert [p for p, _ in items] == list(range(1, len(want[g]) + 1))
+            expected = sorted(k for k in want[g] if k is not None) + [None] * want[g].count(None)
+            assert [k for _, k in items] == expected
+
+    check()
