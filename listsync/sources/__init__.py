@@ -4,8 +4,9 @@ read under their declared schemas."""
 from listsync.sources.shop import (ShopTables, SchemaMismatch, check_schema, read_table,
                                    decode_latin1_columns, stage_shop_tables)
 from listsync.sources.target import read_target, scan_target_receivers, read_delivery_log
-from listsync.sources.jdbc import read_jdbc_table
+from listsync.sources.jdbc import read_jdbc_table, read_shop_database
 
 __all__ = ["ShopTables", "SchemaMismatch", "check_schema", "read_table",
            "decode_latin1_columns", "stage_shop_tables", "read_target",
-           "scan_target_receivers", "read_delivery_log", "read_jdbc_table"]
+           "scan_target_receivers", "read_delivery_log", "read_jdbc_table",
+           "read_shop_database"]
