@@ -98,10 +98,13 @@ class ShopTables:
     def subscribers(self) -> DataFrame:
         return self._read("shop_subscribers")
 
+    _ATTRIBUTE = {"shop_customers": "customers", "shop_addresses": "addresses",
+                  "shop_countries": "countries", "shop_orders": "orders",
+                  "shop_order_lines": "lines", "shop_subscribers": "subscribers"}
+
     def table(self, name: str) -> DataFrame:
-        return {"shop_customers": self.customers, "shop_addresses": self.addresses,
-                "shop_countries": self.countries, "shop_orders": self.orders,
-                "shop_order_lines": self.lines, "shop_subscribers": self.subscribers}[name]
+        """One table by its declared name; only that table is read."""
+        return getattr(self, self._ATTRIBUTE[name])
 
 
 def stage_shop_tables(spark: SparkSession, location: str, out_dir: str) -> DataFrame:
