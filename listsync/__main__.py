@@ -1,7 +1,7 @@
 """Run one job and write its result as Parquet.
 
     spark-submit --py-files listsync.zip listsync/__main__.py JOB DATA_DIR OUT [--group ID]
-        [--subscribers-only] [--as-of SECONDS] [--zone ZONE] [--store NAME]
+        [--subscribers-only] [--as-of SECONDS] [--zone ZONE] [--store NAME] [--senders N]
 
 JOB is the name of a function in :mod:`listsync.jobs` (for example
 ``export_receivers`` or ``sync_diff_counts``); DATA_DIR holds the tables as
@@ -39,11 +39,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", type=int, help="the run's clock, epoch seconds")
     parser.add_argument("--zone", help="time zone of the shop's local timestamps")
     parser.add_argument("--store", help="store name written into records")
+    parser.add_argument("--senders", type=int, help="tasks sending requests at once")
     args = parser.parse_args(argv)
 
     fn = getattr(jobs, args.job)
     changes = {k: v for k, v in [("group_id", args.group), ("as_of", args.as_of),
-                                 ("source_timezone", args.zone), ("store_name", args.store)]
+                                 ("source_timezone", args.zone), ("store_name", args.store),
+                                 ("senders", args.senders)]
                if v is not None}
     if args.subscribers_only:
         changes["include_buyers"] = False

@@ -30,6 +30,8 @@ class ExportConfig:
     as_of: the run's clock in epoch seconds, used for buyer activation times.
     source_timezone: the zone in which the shop's local timestamps are read.
     batch_size, buckets: how delivery requests are split for parallel sending.
+    senders: how many tasks send at once, each with its own connection; the
+        service's rate limit, not the cluster size, should decide it.
     """
 
     group_id: str = ""
@@ -45,14 +47,15 @@ class ExportConfig:
     source_timezone: str = "UTC"
     batch_size: int = 100
     buckets: int = 16
+    senders: int = 16
 
     def __post_init__(self):
         if self.pick not in ("first", "last"):
             raise ConfigError(f"pick must be 'first' or 'last', not {self.pick!r}")
         if not self.relay_text:
             raise ConfigError("relay_text must not be empty")
-        if self.batch_size < 1 or self.buckets < 1:
-            raise ConfigError("batch_size and buckets must be positive")
+        if self.batch_size < 1 or self.buckets < 1 or self.senders < 1:
+            raise ConfigError("batch_size, buckets and senders must be positive")
 
     def require_group(self) -> str:
         """Return the group id, refusing a missing or blank one."""

@@ -36,12 +36,12 @@ from listsync.workspace import new_run_dir
 SHOP_SETTINGS = ExportConfig(
     group_id="4100217", include_subscribers=True, include_buyers=True,
     cancelled_status_id=8, relay_text="@marketplace.example", store_name="Demo Shop",
-    currency="EUR", as_of=1798761600, source_timezone="UTC", batch_size=100, buckets=16)
+    currency="EUR", as_of=1798761600, source_timezone="UTC", batch_size=100, buckets=16,
+    senders=16)
 
 # Zone in which subscription times are shown as epoch seconds.
 SUBSCRIPTION_ZONE = "Europe/Berlin"
 PAGE, PAGE_SIZE = 3, 100
-SENDERS = 16
 
 SUBSCRIPTION_ORDER = ["subscribed_at", "email", "customer_id", "first_name", "last_name"]
 
@@ -410,7 +410,7 @@ def deliver_receivers(spark, data_dir, config=SHOP_SETTINGS, transport_factory=D
     group = config.require_group()
     reqs = X.planned_requests(_shop(spark, data_dir), _target(spark, data_dir), config)
     path = new_run_dir(spark, "delivery_log") + "/log"
-    D.write_log(D.deliver_receivers(reqs, group, transport_factory, SENDERS), path)
+    D.write_log(D.deliver_receivers(reqs, group, transport_factory, config.senders), path)
     return spark.read.parquet(path)
 
 
@@ -419,7 +419,7 @@ def export_receivers_rest(spark, data_dir, config=SHOP_SETTINGS, transport_facto
     config.require_group()
     return X.export_receivers_rest(spark, data_dir, _target(spark, data_dir),
                                    new_run_dir(spark, "export_rest") + "/log", config,
-                                   transport_factory, SENDERS)
+                                   transport_factory, config.senders)
 
 
 def classify_responses(spark, data_dir):

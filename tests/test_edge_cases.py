@@ -224,6 +224,8 @@ def test_blank_group_is_rejected_before_reading(spark):
         jobs.export_receivers(spark, "/nonexistent/folder", ExportConfig(group_id="  "))
     with pytest.raises(ConfigError):
         ExportConfig(pick="middle")
+    with pytest.raises(ConfigError):
+        ExportConfig(senders=0)
 
 
 def test_spellings_of_one_address_are_reported_once(spark):
