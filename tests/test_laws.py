@@ -13,9 +13,11 @@ from listsync.operators import ranking
 from tests.builders import Shop, subscriber
 
 
-@pytest.fixture(scope="module")
-def data_dir(root):
-    return f"{root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(root, request):
+    """The mid-size tables, and the small copy with nulls, repeated rows and
+    repeated keys."""
+    return f"{root}/{request.param}"
 
 
 def _check_batches(rows, size, buckets):
