@@ -86,39 +86,47 @@ def scan_target_receivers(spark, data_dir, config=SHOP_SETTINGS):
 # Filters -------------------------------------------------------------------
 
 def confirmed_subscribers(spark, data_dir):
+    """Subscriptions in the confirmed status, the only ones the subscriber feed exports."""
     return FL.confirmed_subscribers(_shop(spark, data_dir).subscribers)
 
 
 def exclude_marketplace_accounts(spark, data_dir, config=SHOP_SETTINGS):
+    """Accounts that may be mailed: e-mail present and not a marketplace relay address."""
     return FL.exclude_marketplace_accounts(_shop(spark, data_dir).customers, config.relay_text)
 
 
 def exclude_marketplace_orders(spark, data_dir, config=SHOP_SETTINGS):
+    """Orders left after dropping those placed with a relay address (the optional order filter)."""
     return FL.exclude_marketplace_orders(_shop(spark, data_dir).orders, config.relay_text, True)
 
 
 def non_cancelled_orders(spark, data_dir, config=SHOP_SETTINGS):
+    """Orders that count toward a buyer being active: status neither cancelled nor unknown."""
     return FL.non_cancelled_orders(_shop(spark, data_dir).orders, config.cancelled_status_id)
 
 
 # Orders and buyers ---------------------------------------------------------
 
 def order_lines_join(spark, data_dir):
+    """Every order paired with each of its lines, text decoded."""
     shop = _shop(spark, data_dir)
     return O.order_lines_join(shop.orders, shop.lines)
 
 
 def order_items(spark, data_dir, config=SHOP_SETTINGS):
+    """Every order line shaped as the mailing list's order item."""
     shop = _shop(spark, data_dir)
     return O.order_items(shop.orders, shop.lines, config.currency, config.store_name)
 
 
 def buyer_representative_line(spark, data_dir, config=SHOP_SETTINGS):
+    """Each customer's earliest-purchased order line, the item a buyer record carries."""
     shop = _shop(spark, data_dir)
     return O.buyer_representative_line(shop.orders, shop.lines, config.pick)
 
 
 def valid_order_count(spark, data_dir, config=SHOP_SETTINGS):
+    """Each customer's number of non-cancelled orders."""
     return O.valid_order_count(_shop(spark, data_dir).orders, config.cancelled_status_id)
 
 
@@ -128,12 +136,14 @@ def _buyers_base(spark, data_dir, config, order_fields=("email",)):
 
 
 def buyer_account_join(spark, data_dir, config=SHOP_SETTINGS):
+    """Representative lines of buyers with an account that may be mailed, with its fields."""
     return _buyers_base(spark, data_dir, config).select(
         "customer_id", "order_id", "email", "created_at",
         F.col("gender_account").alias("gender"), "birth_date")
 
 
 def buyer_order_count_join(spark, data_dir, config=SHOP_SETTINGS):
+    """Each buyer with its number of non-cancelled orders, zero when none."""
     return _buyers_base(spark, data_dir, config).select(
         "customer_id", "order_id", "email", "valid_orders")
 
@@ -145,26 +155,31 @@ def active_buyer_flags(spark, data_dir, config=SHOP_SETTINGS):
 
 
 def buyer_activation(spark, data_dir, config=SHOP_SETTINGS):
+    """Each buyer's active flag and activation and deactivation times."""
     base = _buyers_base(spark, data_dir, config, ())
     return base.select("customer_id", "valid_orders",
                        *B.buyer_activation("valid_orders", config.as_of))
 
 
 def buyer_attributes(spark, data_dir, config=SHOP_SETTINGS):
+    """Each buyer's eight mailing-list attributes."""
     fields = ["first_name", "last_name", "street", "city", "zip", "country"]
     return _buyers_base(spark, data_dir, config, fields).select(
         "customer_id", B.buyer_attributes().alias("attributes"))
 
 
 def buyer_receivers(spark, data_dir, config=SHOP_SETTINGS):
+    """The buyer feed: one contact record per account that bought something."""
     return _buyers(_shop(spark, data_dir), config).drop("feed")
 
 
 def buyer_receivers_order_filtered(spark, data_dir, config=SHOP_SETTINGS):
+    """The buyer feed with relay-address orders unable to represent a buyer."""
     return buyer_receivers(spark, data_dir, config.with_(filter_order_email=True))
 
 
 def buyer_receivers_latest_line(spark, data_dir, config=SHOP_SETTINGS):
+    """The buyer feed built from each customer's newest order line."""
     return buyer_receivers(spark, data_dir, config.with_(pick="last"))
 
 
@@ -216,6 +231,7 @@ def _subscriber_base(spark, data_dir, config, with_history=True):
 
 
 def subscriber_order_history(spark, data_dir, config=SHOP_SETTINGS):
+    """Each subscribing customer's order items, oldest purchase first, as one list."""
     shop = _shop(spark, data_dir)
     return S.subscriber_order_history(shop.orders, shop.lines,
                                       FL.confirmed_subscribers(shop.subscribers),
@@ -232,27 +248,33 @@ def subscriber_order_items(spark, data_dir, config=SHOP_SETTINGS):
 
 
 def subscriber_order_join(spark, data_dir, config=SHOP_SETTINGS):
+    """Confirmed subscriptions with their order history (empty for those who never ordered)."""
     return _subscriber_base(spark, data_dir, config).select("customer_id", "email", "orders")
 
 
 def default_address_join(spark, data_dir, config=SHOP_SETTINGS):
+    """Confirmed subscriptions with the gender and default address of their account, when it
+    matches."""
     return _subscriber_base(spark, data_dir, config, with_history=False).select(
         "customer_id", "email", "has_profile", "gender", "company", "street", "city", "zip",
         "country_id")
 
 
 def country_name_lookup(spark, data_dir):
+    """Each address with its country's name."""
     shop = _shop(spark, data_dir)
     return S.country_name_lookup(shop.addresses, shop.countries).select(
         "address_id", "country_id", "country_name")
 
 
 def subscriber_attributes(spark, data_dir, config=SHOP_SETTINGS):
+    """Each confirmed subscription's eight mailing-list attributes."""
     return _subscriber_base(spark, data_dir, config, with_history=False).select(
         "customer_id", "email", S.subscriber_attributes().alias("attributes"))
 
 
 def subscriber_receivers(spark, data_dir, config=SHOP_SETTINGS):
+    """The subscriber feed: one contact record per confirmed subscription."""
     return _subscribers(_shop(spark, data_dir), config).drop("feed")
 
 
@@ -291,15 +313,18 @@ def paged_subscriber_feed(spark, data_dir, size=PAGE_SIZE):
 # Feeds ---------------------------------------------------------------------
 
 def union_feeds(spark, data_dir, config=SHOP_SETTINGS):
+    """Both feeds appended, buyers first, duplicates kept."""
     shop = _shop(spark, data_dir)
     return U.union_feeds(_buyers(shop, config), _subscribers(shop, config))
 
 
 def latest_per_email(spark, data_dir, config=SHOP_SETTINGS):
+    """One record per e-mail: the one a sequence of upserts would leave in the list."""
     return _receivers(_shop(spark, data_dir), config)
 
 
 def feed_overlap(spark, data_dir, config=SHOP_SETTINGS):
+    """E-mails carried by both feeds, where the subscriber record wins."""
     shop = _shop(spark, data_dir)
     return RP.feed_overlap(_buyers(shop, config), _subscribers(shop, config))
 
@@ -317,6 +342,7 @@ def receivers_json_file(spark, data_dir, config=SHOP_SETTINGS):
 
 
 def assign_batches(spark, data_dir, config=SHOP_SETTINGS):
+    """Every de-duplicated receiver's bucket and delivery batch of at most a hundred."""
     rec = _receivers(_shop(spark, data_dir), config).select("email")
     return R.assign_batches(rec, config.batch_size, config.buckets).select("email", "bucket", "batch")
 
@@ -324,17 +350,20 @@ def assign_batches(spark, data_dir, config=SHOP_SETTINGS):
 # Target list ---------------------------------------------------------------
 
 def upsert_plan(spark, data_dir, config=SHOP_SETTINGS):
+    """Whether each de-duplicated receiver is an insert or an update in the group."""
     rec = _receivers(_shop(spark, data_dir), config)
     return SY.upsert_plan(rec, _target(spark, data_dir), config.require_group())
 
 
 def request_plan(spark, data_dir, config=SHOP_SETTINGS):
+    """The request that upserts each de-duplicated receiver: method, path and JSON payload."""
     group = config.require_group()
     rec = _receivers(_shop(spark, data_dir), config)
     return D.request_plan(rec, _target(spark, data_dir), group)
 
 
 def batched_request_plan(spark, data_dir, config=SHOP_SETTINGS):
+    """The export's requests, each with its bucket and delivery batch."""
     reqs = X.planned_requests(_shop(spark, data_dir), _target(spark, data_dir), config)
     return reqs.select("email", "method", "path", "bucket", "batch")
 
@@ -357,21 +386,25 @@ def export_subscribers(spark, data_dir, config=SHOP_SETTINGS):
 
 
 def sync_diff_counts(spark, data_dir, config=SHOP_SETTINGS):
+    """How many receivers an export would insert, update and leave unchanged."""
     rec = _receivers(_shop(spark, data_dir), config)
     return SY.sync_diff_counts(rec, _target(spark, data_dir), config.require_group())
 
 
 def stale_target_receivers(spark, data_dir, config=SHOP_SETTINGS):
+    """Group receivers that no longer come from the shop; an export leaves them as they are."""
     rec = _receivers(_shop(spark, data_dir), config)
     return SY.stale_target_receivers(rec, _target(spark, data_dir), config.require_group())
 
 
 def buyer_activation_changes(spark, data_dir, config=SHOP_SETTINGS):
+    """Buyers whose active flag in the group the next export changes."""
     rec = _receivers(_shop(spark, data_dir), config)
     return SY.buyer_activation_changes(rec, _target(spark, data_dir), config.require_group())
 
 
 def merged_group_sizes(spark, data_dir, config=SHOP_SETTINGS):
+    """Every group's size after the export, with the receivers it adds and writes."""
     group = config.require_group()
     rec = _receivers(_shop(spark, data_dir), config)
     return SY.merged_group_sizes(SY.merge_receivers(_target(spark, data_dir), rec, group), group)
@@ -392,11 +425,13 @@ def revoked_after_confirmation(spark, data_dir):
 
 
 def unsubscribed_in_target(spark, data_dir, config=SHOP_SETTINGS):
+    """Group receivers whose shop subscriptions are none of them confirmed."""
     return RP.unsubscribed_in_target(_shop(spark, data_dir).subscribers, _target(spark, data_dir),
                                      config.require_group())
 
 
 def marketplace_accounts_report(spark, data_dir, config=SHOP_SETTINGS):
+    """Accounts with a relay e-mail, with their orders and confirmed subscriptions."""
     shop = _shop(spark, data_dir)
     return RP.marketplace_accounts_report(shop.customers, shop.orders, shop.subscribers,
                                           config.relay_text)
@@ -423,18 +458,22 @@ def export_receivers_rest(spark, data_dir, config=SHOP_SETTINGS, transport_facto
 
 
 def classify_responses(spark, data_dir):
+    """Each logged response as success or failure, with its result or error message."""
     return D.classify_responses(TG.read_delivery_log(spark, data_dir))
 
 
 def export_summary(spark, data_dir, config=SHOP_SETTINGS):
+    """The group's run in one row: requests, failures and outcome."""
     return D.export_summary(TG.read_delivery_log(spark, data_dir), config.require_group())
 
 
 def delivery_summary_by_day(spark, data_dir):
+    """Requests, failures and outcome per group and day."""
     return D.delivery_summary_by_day(TG.read_delivery_log(spark, data_dir))
 
 
 def retry_candidates(spark, data_dir):
+    """Receivers whose latest request failed: the ones to send again."""
     return D.retry_candidates(TG.read_delivery_log(spark, data_dir))
 
 
@@ -445,6 +484,7 @@ def recovery_after_failure(spark, data_dir):
 
 
 def delivery_errors_by_message(spark, data_dir):
+    """Failed requests grouped by status and error message."""
     return D.delivery_errors_by_message(TG.read_delivery_log(spark, data_dir))
 
 
