@@ -208,7 +208,8 @@ def paged_buyer_feed(spark, data_dir, config=SHOP_SETTINGS):
     records come from the feed itself."""
     shop = _shop(spark, data_dir)
     if config.filter_order_email:
-        numbered = _representatives_by_date(spark, data_dir, config).select("customer_id", "position")
+        numbered = _representatives_by_date(spark, data_dir, config).select(
+            "customer_id", "position")
         records = _buyers(shop, config).select("customer_id", "email")
         paged = records.join(numbered, "customer_id", "inner")
     else:
