@@ -124,7 +124,9 @@ def _plan(df):
 
 @pytest.mark.parametrize("job", ["buyer_receivers", "subscriber_receivers", "latest_per_email",
                                  "subscriber_order_items", "email_case_variants",
-                                 "revoked_after_confirmation"])
+                                 "revoked_after_confirmation", "request_plan", "sync_diff_counts",
+                                 "retry_candidates", "recovery_after_failure",
+                                 "delivery_errors_by_message"])
 def test_feeds_stay_in_the_jvm(spark, root, job):
     plan = _plan(getattr(jobs, job)(spark, f"{root}/sf0.01"))
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
