@@ -68,7 +68,7 @@ def _subscribers(shop, config):
 
 
 def _receivers(shop, config):
-    return U.latest_per_email(U.union_feeds(_buyers(shop, config), _subscribers(shop, config)))
+    return X.receivers(shop, config.with_(include_buyers=True, include_subscribers=True))
 
 
 # Sources -------------------------------------------------------------------

@@ -152,3 +152,28 @@ def subscriber_receivers(subscribers, orders, lines, customers, addresses, count
     """The subscriber feed, with the working column ``feed`` = 'subscriber'."""
     return subscriber_records(subscriber_base(subscribers, orders, lines, customers, addresses,
                                               countries, config), config)
+
+
+def subscriber_receivers_without_history(subscribers, customers, addresses, countries,
+                                         config: ExportConfig) -> DataFrame:
+    """The subscriber feed with every ``orders`` list empty, for reducing the
+    feeds per e-mail before histories are attached (see
+    :func:`attach_history`)."""
+    return subscriber_records(subscriber_base(subscribers, None, None, customers, addresses,
+                                              countries, config, with_history=False), config)
+
+
+def attach_history(records: DataFrame, history: DataFrame) -> DataFrame:
+    """Give the subscriber records of customers (id not 0 or null) their
+    order history from :func:`subscriber_order_history`; every other record
+    is unchanged.
+
+    Which record wins an e-mail never depends on the history, so reducing
+    the feeds first and attaching histories to the winners moves each history
+    through one shuffle fewer, and never moves the histories of records that
+    lose. Guest records are split off before the join, so they do not all
+    meet in the task of id 0."""
+    member_sub = (F.col("feed") == "subscriber") & _member()
+    subs = (records.where(member_sub).drop("orders").join(history, "customer_id", "left")
+            .withColumn("orders", F.coalesce("orders", F.array().cast(schemas.ORDER_ITEMS))))
+    return records.where(~member_sub).unionByName(subs.select(*records.columns))

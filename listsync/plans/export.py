@@ -13,7 +13,10 @@ from listsync.operators.delivery import (Transport, classify_responses, deliver_
                                          export_summary, request_plan, write_log)
 from listsync.operators.feeds import latest_per_email, union_feeds
 from listsync.operators.ranking import assign_batches
-from listsync.operators.subscribers import subscriber_receivers
+from listsync.operators.filters import confirmed_subscribers
+from listsync.operators.subscribers import (attach_history, subscriber_order_history,
+                                            subscriber_receivers,
+                                            subscriber_receivers_without_history)
 from listsync.operators.sync import merge_receivers, read_snapshot, write_snapshot
 from listsync.sources.shop import ShopTables
 
@@ -29,8 +32,19 @@ def feeds(shop: ShopTables, config: ExportConfig) -> DataFrame:
 
 
 def receivers(shop: ShopTables, config: ExportConfig) -> DataFrame:
-    """The enabled feeds reduced to one record per e-mail."""
-    return latest_per_email(feeds(shop, config))
+    """The enabled feeds reduced to one record per e-mail. Subscriber
+    histories are attached after the reduction, to the winning records
+    only."""
+    b = (buyer_receivers(shop.orders, shop.lines, shop.customers, config)
+         if config.include_buyers else None)
+    if not config.include_subscribers:
+        return latest_per_email(union_feeds(b, None))
+    s = subscriber_receivers_without_history(shop.subscribers, shop.customers, shop.addresses,
+                                             shop.countries, config)
+    history = subscriber_order_history(shop.orders, shop.lines,
+                                       confirmed_subscribers(shop.subscribers),
+                                       config.currency, config.store_name)
+    return attach_history(latest_per_email(union_feeds(b, s)), history)
 
 
 def export_receivers(spark: SparkSession, shop_location: str, target: DataFrame,
