@@ -33,7 +33,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from listsync import schemas
 from listsync.config import ExportConfig
 from listsync.operators.feeds import latest_per_email
-from listsync.operators.subscribers import subscriber_receivers
+from listsync.operators.filters import confirmed_subscribers
+from listsync.operators.subscribers import (attach_history, subscriber_order_history,
+                                            subscriber_receivers_without_history)
 from listsync.operators.sync import TARGET_COLUMNS, group_rows, other_groups
 from listsync.sources.shop import ShopTables
 from listsync.streaming.commits import add_commit, is_committed, latest_commit, read_commits
@@ -158,8 +160,11 @@ def append_records(spark: SparkSession, subscriptions_dir: str, shop: ShopTables
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         if is_committed(spark, record_commits, batch_id):
             return
-        records = latest_per_email(subscriber_receivers(
-            batch, shop.orders, shop.lines, shop.customers, shop.addresses, shop.countries, config))
+        reduced = latest_per_email(subscriber_receivers_without_history(
+            batch, shop.customers, shop.addresses, shop.countries, config))
+        history = subscriber_order_history(shop.orders, shop.lines, confirmed_subscribers(batch),
+                                           config.currency, config.store_name)
+        records = attach_history(reduced, history)
         path = f"{state_dir}/records/batch={batch_id}"
         records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(path)
         add_commit(spark, record_commits, batch_id, path)
