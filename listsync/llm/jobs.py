@@ -6,19 +6,47 @@ Each job is a function of ``(spark, data_dir)`` that reads whole tables from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listsync.llm import exact_dedup, sharding, warc
+from listsync.llm import exact_dedup, language_id, quality, sharding, warc
 from listsync.llm.staging import attach_groups, staged
 from listsync.workspace import new_run_dir
 
 SHARDS = 16
+QUALITY_FOLDS, LANGUAGE_FOLDS = 5, 4
+GOOD_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled documents
+    outside fold 2, which measures accuracy."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(_fold(LANGUAGE_FOLDS) == 2, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learnt from the labelled documents
+    outside fold 0, which measures accuracy."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(QUALITY_FOLDS) == 0, F.lit(False))
+    space = quality.train(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return quality.score(docs, space).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat the text of another, and which one stays?"""
     return exact_dedup.find_copies(_table(spark, data_dir, "documents"))
