@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listsync.llm import exact_dedup, language_id, quality, sharding, warc
+from listsync.llm import bpe, exact_dedup, language_id, quality, sharding, top_k, warc
 from listsync.llm.staging import attach_groups, staged
 from listsync.workspace import new_run_dir
 
@@ -47,6 +47,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("quality_score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner
+    product, all components turned into whole 256ths."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * 256))
+    ).alias("vector"))
+    found = top_k.search(rows.withColumn("asked", F.col("vec_id") % 50 == 0), "asked", 5, "vec_id", "vector")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again; states the number of tokens
+    and digests of the ids and of the decoded text."""
+    docs = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return docs.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+                       F.sha2(ids, 256).alias("ids_sha256"),
+                       F.sha2(bpe.decoded(F.col("token_ids"), spark.sparkContext), 256).alias("decoded_sha256"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat the text of another, and which one stays?"""
     return exact_dedup.find_copies(_table(spark, data_dir, "documents"))
