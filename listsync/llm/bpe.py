@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED = 500_000
 # White space to Python, ordinary characters to the vocabulary file.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -34,18 +34,19 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class Words(dict):
-    """Bytes of the token ids (native 32-bit integers) of each word, as the
-    library spells it; computed when first asked for."""
+    """Bytes of the token ids (native 32-bit integers) of each word, given by
+    its symbols, one for each byte; computed when first asked for."""
 
     def __init__(self, ids: dict[str, int], end: str, merges: list[tuple[str, str]]):
         super().__init__()
         self.ids, self.end = ids, end
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        self.merged = [ids[a + b] for a, b in merges]
 
     def __missing__(self, word: str) -> bytes:
         symbols = [self.ids[c] for c in word[:-1]]
         symbols.append(self.ids[word[-1] + self.end])
-        return remember(self, word, array("i", merge_symbols(symbols, self.merges)).tobytes())
+        return remember(self, word, array("i", merge_symbols(symbols, self.ranks, self.merged)).tobytes())
 
 
 class Encoder(dict):
@@ -62,8 +63,12 @@ class Encoder(dict):
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
 
     def __missing__(self, run: str) -> bytes:
-        if run.isascii() and run.isalpha():  # always a single word
-            return remember(self, run, self.words[run.lower()])
+        if run.isascii():
+            if run.isalpha():  # always a single word
+                return remember(self, run, self.words[run.lower()])
+            core = run[:-1]
+            if run[-1] in ".," and core.isalpha():  # by far the most frequent marks
+                return remember(self, run, self[core] + self.words[run[-1]])
         parts = self.specials.split(run) if any(s in run for s in self.special) else [run]
         return remember(self, run, b"".join(
             self.special.get(part) or b"".join([self.words[w] for w, _ in self.split(self.normalise(part))])
@@ -76,34 +81,37 @@ class Encoder(dict):
 
 def remember(cache: dict[str, bytes], key: str, found: bytes) -> bytes:
     """Store and return ``found``; a full cache starts anew."""
-    if len(cache) >= CACHED_WORDS:
+    if len(cache) >= CACHED:
         cache.clear()
     cache[key] = found
     return found
 
 
-def merge_symbols(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply the merges of lowest rank first, leftmost first among equals."""
+def merge_symbols(ids: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+    """Apply merges, the lowest rank first and the leftmost first among equals.
+    ``ranks`` has the rank of a pair of ids (the first in the upper 32 bits),
+    ``merged`` what each rank makes of it."""
     size = len(ids)
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    queue = []
-    for i in range(size - 1):
-        if found := merges.get((ids[i], ids[i + 1])):
-            queue.append((found[0], i, found[1]))
+    # A queue entry is rank * size + position of the left symbol.
+    queue = [ranks[pair] * size + i for i, (a, b) in enumerate(zip(ids, ids[1:])) if (pair := a << 32 | b) in ranks]
     heapify(queue)
     while queue:
-        _, i, merged = heappop(queue)
-        right = after[i]
-        if ids[i] < 0 or right >= size or merges.get((ids[i], ids[right]), (0, -1))[1] != merged:
+        rank, i = divmod(heappop(queue), size)
+        right, new = after[i], merged[rank]
+        if right >= size or ids[i] < 0:
+            continue
+        now = ranks.get(ids[i] << 32 | ids[right])
+        if now is None or merged[now] != new:
             continue  # one of the two symbols has changed since
-        ids[i], ids[right] = merged, -1
+        ids[i], ids[right] = new, -1
         after[i] = follower = after[right]
         if follower < size:
             before[follower] = i
-            if found := merges.get((merged, ids[follower])):
-                heappush(queue, (found[0], i, found[1]))
-        if (left := before[i]) >= 0 and (found := merges.get((ids[left], merged))):
-            heappush(queue, (found[0], left, found[1]))
+            if (found := ranks.get(new << 32 | ids[follower])) is not None:
+                heappush(queue, found * size + i)
+        if (left := before[i]) >= 0 and (found := ranks.get(ids[left] << 32 | new)) is not None:
+            heappush(queue, found * size + left)
     return [x for x in ids if x >= 0]
 
 
