@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listsync.llm import bpe, exact_dedup, language_id, quality, sharding, top_k, warc
+from listsync.llm import bpe, exact_dedup, language_id, packing, quality, sharding, top_k, warc
 from listsync.llm.staging import attach_groups, staged
 from listsync.workspace import new_run_dir
 
 SHARDS = 16
+SEQUENCE_TOKENS = 2048
 QUALITY_FOLDS, LANGUAGE_FOLDS = 5, 4
 GOOD_QUALITY = 0.3
 
@@ -67,6 +68,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2(bpe.decoded(F.col("token_ids"), spark.sparkContext), 256).alias("decoded_sha256"))
 
 
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a
+    checksum of its token ids. Token ids themselves are never moved."""
+    pieces = staged(packing.tokenised_pieces(docs, SEQUENCE_TOKENS)
+                    .withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+                    .withColumn("piece_id", F.monotonically_increasing_id()), "token-pieces")
+    return (pieces.join(packing.pack(pieces, SEQUENCE_TOKENS, "piece_id"), "piece_id")
+            .select("doc_id", "piece", "start", F.col("length").cast("bigint").alias("length"), "ids_crc32",
+                    "sequence_id", "offset"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat the text of another, and which one stays?"""
     return exact_dedup.find_copies(_table(spark, data_dir, "documents"))
