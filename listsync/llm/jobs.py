@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listsync.llm import bpe, exact_dedup, language_id, packing, quality, sharding, top_k, warc
+from listsync.llm import bpe, exact_dedup, language_id, ngram_join, packing, quality, sharding, top_k, warc
 from listsync.llm.staging import attach_groups, staged
 from listsync.workspace import new_run_dir
 
@@ -84,6 +84,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their 3-word shingles."""
+    return ngram_join.near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat the text of another, and which one stays?"""
     return exact_dedup.find_copies(_table(spark, data_dir, "documents"))
