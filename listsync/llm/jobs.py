@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listsync.llm import bpe, exact_dedup, language_id, ngram_join, packing, quality, sharding, top_k, warc
+from listsync.llm import bpe, exact_dedup, language_id, ngram_join, packing, quality, sharding, top_k, url_filter, warc
 from listsync.llm.staging import attach_groups, staged
 from listsync.workspace import new_run_dir
 
@@ -16,6 +16,9 @@ SHARDS = 16
 SEQUENCE_TOKENS = 2048
 QUALITY_FOLDS, LANGUAGE_FOLDS = 5, 4
 GOOD_QUALITY = 0.3
+# Sections and parts of sites that are always allowed or blocked.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +30,12 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to crawl, by rules and by the words of their URLs."""
+    return url_filter.judge(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "unwanted")
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled documents
     outside fold 2, which measures accuracy."""
@@ -34,7 +43,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold(LANGUAGE_FOLDS) == 2, F.lit(False))
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -235,26 +235,24 @@ def grouped(texts: pa.Array) -> Iterator[list[tuple[int, str]]]:
 
 
 def identify(docs: DataFrame, model: dict[str, np.ndarray], text_col: str = "text",
-             vocabulary_path: str | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score``, the probability of that
-    language if all are equally likely beforehand; columns of these names are
+             into: str = "language", vocabulary_path: str | None = None) -> DataFrame:
+    """``docs`` with a column of ``lang`` and ``score``, the probability of that
+    language if all are equally likely beforehand; a column of that name is
     replaced. A text that is null or has no letter is ``und`` with score 0, as
     is every text if no language was learnt."""
     languages = list(model)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary(vocabulary_path), list(model.values())))
-    scorers: list[WordScores] = []
+    # What the scores remember stays with the broadcast value, task after task.
+    scores = WordScores(vocabulary(vocabulary_path), list(model.values())) if model else None
+    shared = docs.sparkSession.sparkContext.broadcast(scores)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def guess(texts: pa.Array) -> pa.Array:
-        if languages and not scorers:
-            scorers.append(WordScores(*shared.value))
-        names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        names, certain = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         for group in grouped(texts):
-            logs = scorers[0].of_texts([text for _, text in group]) if languages else []
+            logs = shared.value.of_texts([text for _, text in group]) if languages else []
             for (i, _), found in zip(group, logs):
                 best = int(found.argmax())
-                names[i], scores[i] = languages[best], 1 / np.exp(found - found[best]).sum()
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
+                names[i], certain[i] = languages[best], 1 / np.exp(found - found[best]).sum()
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(certain)], ["lang", "score"])
 
-    return (docs.drop("lang_pred", "lang_score").withColumn("_guess", guess(F.col(text_col)))
-            .withColumns({"lang_pred": F.col("_guess.lang"), "lang_score": F.col("_guess.score")}).drop("_guess"))
+    return docs.withColumn(into, guess(F.col(text_col)))

@@ -123,8 +123,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit_space(counts, sample["label"].to_numpy(), dimensions)
 
 
-def score(docs: DataFrame, space: Space | None, text_col: str = "text", neighbours: int = 15) -> DataFrame:
-    """``docs`` with ``quality_score`` from 0 to 1, higher for a likelier label
+def score(docs: DataFrame, space: Space | None, text_col: str = "text", neighbours: int = 15,
+          into: str = "quality_score") -> DataFrame:
+    """``docs`` with a score column from 0 to 1, higher for a likelier label
     of 1; a column of that name is replaced. An empty or null text gets the
     mean of all labels; without a model every score is 1, so nothing is
     rejected for want of labels."""
@@ -141,4 +142,4 @@ def score(docs: DataFrame, space: Space | None, text_col: str = "text", neighbou
             found.append(model.vote(model.project(counts), neighbours))
         return pa.array(np.clip(np.concatenate(found), 0, 1), pa.float64())
 
-    return docs.drop("quality_score").withColumn("quality_score", voted(F.col(text_col)))
+    return docs.withColumn(into, voted(F.col(text_col)))
