@@ -84,16 +84,21 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
-def fit_space(counts: np.ndarray, labels: np.ndarray, dimensions: int, fitted_on: int = 4000) -> Space:
+def fit_space(terms: list[np.ndarray], labels: np.ndarray, dimensions: int, fitted_on: int = 4000) -> Space:
     """Inverse-document-frequency weights and the leading right singular
-    vectors of the first ``fitted_on`` weighted rows; labels stay with all."""
-    present = (counts > 0).sum(axis=0)
-    weights = np.log((1 + len(counts)) / (1 + present)).astype(np.float32) + np.float32(0.1)
-    rows = _weighted(counts[:fitted_on], weights)
-    _, vectors = np.linalg.eigh(rows.T @ rows)
+    vectors of the first ``fitted_on`` weighted rows; labels stay with all.
+    ``terms`` has the counts of each text; only a block is unpacked at a time."""
+    blocks = [slice(i, i + BLOCK) for i in range(0, len(terms), BLOCK)]
+    present = sum((np.stack(terms[b]) > 0).sum(axis=0) for b in blocks)
+    weights = np.log((1 + len(terms)) / (1 + present)).astype(np.float32) + np.float32(0.1)
+    gram = np.zeros((WIDTH, WIDTH), np.float32)
+    for b in blocks[:-(-fitted_on // BLOCK)]:
+        rows = _weighted(np.stack(terms[b]).astype(np.float32), weights)
+        gram += rows.T @ rows
+    _, vectors = np.linalg.eigh(gram)
     axes = np.ascontiguousarray(vectors[:, ::-1][:, :dimensions], np.float32)
     space = Space(weights, axes, np.zeros((0, dimensions), np.float32), labels.astype(np.float32))
-    space.vectors = np.concatenate([space.project(counts[i:i + 1000]) for i in range(0, len(counts), 1000)])
+    space.vectors = np.concatenate([space.project(np.stack(terms[b]).astype(np.float32)) for b in blocks])
     return space
 
 
@@ -119,8 +124,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
               .mapInArrow(count, "terms binary, label float").toArrow())
     if not len(sample):
         return None
-    counts = np.stack([np.frombuffer(x.as_py(), np.float16) for x in sample["terms"]]).astype(np.float32)
-    return fit_space(counts, sample["label"].to_numpy(), dimensions)
+    return fit_space([np.frombuffer(x.as_buffer(), np.float16) for x in sample["terms"]], sample["label"].to_numpy(),
+                     dimensions)
 
 
 def score(docs: DataFrame, space: Space | None, text_col: str = "text", neighbours: int = 15,
