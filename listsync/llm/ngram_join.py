@@ -34,6 +34,7 @@ PASSAGE = 40
 # Sets and shingles that meet at most in one task of the verification.
 BLOCK_SETS, BLOCK_SHINGLES = 1_000, 1_000_000
 REMEMBERED = 200_000
+MAP_BITS = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -159,18 +160,47 @@ def _signature_rows(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame
     return docs.mapInArrow(sign, "signature bigint, id bigint")
 
 
+def _buckets(signed: DataFrame) -> DataFrame:
+    """``bucket``, ``id`` and ``times`` of sets that share a signature. Similar
+    sets share many, so buckets with the same members count as one that was
+    found several times."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b["signature"].to_numpy(), b["id"].to_numpy()) for b in batches]
+        if not parts:
+            return
+        signature, ids = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(signature)
+        signature, ids = signature[order], ids[order]
+        starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+        sizes = np.diff(starts, append=len(ids))
+        members = np.add.reduceat(mix(ids.view(np.uint64) + ODD[2]), starts)
+        starts, sizes, members = starts[sizes > 1], sizes[sizes > 1], members[sizes > 1]
+        names, first, times = np.unique(members, return_index=True, return_counts=True)
+        starts, sizes = starts[first], sizes[first]
+        for at in range(0, len(names), 10_000):
+            part = slice(at, at + 10_000)
+            size = sizes[part]
+            place = np.repeat(starts[part] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            yield pa.record_batch({"bucket": np.repeat(names[part].view(np.int64), size), "id": ids[place],
+                                   "times": np.repeat(times[part], size)})
+
+    return (signed.repartition("signature").mapInArrow(find, "bucket bigint, id bigint, times bigint")
+            .groupBy("bucket", "id").agg(F.sum("times").alias("times")))
+
+
 def _gatherings(shared: DataFrame) -> DataFrame:
-    """``centre`` and ``id`` of the sets that share a signature with a centre:
-    of each bucket, the set whose buckets are largest (an original meets all of
+    """``centre`` and ``id`` of the sets that share a bucket with a centre: of
+    each bucket, the set whose buckets are largest (an original meets all of
     its edited copies; they rarely meet each other)."""
-    sizes = shared.groupBy("signature").agg(F.count("*").alias("members"))
-    shared = staged(attach_groups(shared, sizes.where("members > 1"), ["signature"], "members"), "join-buckets")
-    weight = shared.groupBy("id").agg(F.sum("members").alias("weight"), F.count("*").alias("rows"))
+    sizes = shared.groupBy("bucket").agg(F.count("*").alias("members"))
+    shared = staged(attach_groups(shared, sizes.where("members > 1"), ["bucket"], "members"), "join-buckets")
+    weight = shared.groupBy("id").agg(F.sum(F.col("members") * F.col("times")).alias("weight"), F.count("*").alias("rows"))
     weighed = attach_groups(shared, weight, ["id"], "rows")
-    centres = (weighed.groupBy("signature").agg(F.max(F.struct("weight", -F.col("id"))).alias("best"),
-                                                F.count("*").alias("rows"))
-               .select("signature", (-F.col("best.col2")).alias("centre"), "rows"))
-    return attach_groups(shared.select("signature", "id"), centres, ["signature"], "rows").select("centre", "id").distinct()
+    centres = (weighed.groupBy("bucket").agg(F.max(F.struct("weight", -F.col("id"))).alias("best"),
+                                             F.count("*").alias("rows"))
+               .select("bucket", (-F.col("best.col2")).alias("centre"), "rows"))
+    return attach_groups(shared.select("bucket", "id"), centres, ["bucket"], "rows").select("centre", "id").distinct()
 
 
 def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -227,6 +257,25 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return paired.groupBy("centre", "p", "q").applyInArrow(verify, "a bigint, b bigint")
 
 
+def _sets_of(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``id`` and shingles of the members, and of a few more. A bit map of fixed
+    size tells members apart, so that no text has to be shuffled; when there are
+    very many members it only lets more sets through."""
+    cell = F.pmod(F.xxhash64("id"), F.lit(MAP_BITS)).cast("int")
+    bits = np.zeros(MAP_BITS, bool)
+    bits[members.select(cell.alias("cell")).distinct().toArrow()["cell"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch["cell"].to_numpy()]))
+            items = [shingles(t.as_py(), words).tobytes() for t in batch["text"]]
+            yield pa.record_batch({"id": batch["id"], "items": pa.array(items, pa.binary())})
+
+    return docs.withColumn("cell", cell).mapInArrow(collect, "id bigint, items binary").dropDuplicates(["id"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
                     percent: int = 90) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` (size of its set) and
@@ -246,19 +295,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = {r["n_shingles"]: r["count"] for r in nodes.where("id = first").groupBy("n_shingles").count().collect()}
     bands = plan_bands(sizes, percent)
 
-    signed = staged(_signature_rows(known, words, bands), "set-signatures")
-    twice = signed.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = (signed.join(twice, "signature").join(nodes.select("id", "first"), "id")
-              .select("signature", F.col("first").alias("id")).distinct())
+    buckets = staged(_buckets(_signature_rows(known, words, bands)), "shared-signatures")
+    shared = (buckets.join(nodes.select("id", "first"), "id").groupBy("bucket", F.col("first").alias("id"))
+              .agg(F.sum("times").alias("times")))
     members = staged(_gatherings(staged(shared, "shared-signatures")), "gatherings")
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = [shingles(t.as_py(), words).tobytes() for t in batch["text"]]
-            yield pa.record_batch({"id": batch["id"], "items": pa.array(items, pa.binary())})
-
-    wanted = known.join(members.select("id").distinct(), "id", "left_semi")
-    items = staged(wanted.mapInArrow(collect, "id bigint, items binary").dropDuplicates(["id"]), "candidate-sets")
+    items = staged(_sets_of(known, members, words), "candidate-sets")
     links = staged(_links(members, items, percent), "set-links")
     reached = smallest_reachable(links)
     component = F.coalesce("least_id", "first")
@@ -266,3 +307,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("id", "n_shingles", component.alias("component_id")))
     rest = sets.where("n_shingles = 0 or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))
     return labelled.unionByName(rest).withColumnRenamed("id", id_col)
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest id of each group of near duplicates;
+    documents without text or id all stay."""
+    found = near_duplicates(docs, id_col, text_col, words, percent)
+    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
