@@ -4,8 +4,9 @@ Packing runs in rounds. Each round range-sorts the unplaced pieces and the gaps
 of open sequences together by size. Every task sweeps its range once from small
 to large: each gap takes the largest waiting piece that fits it, so a piece goes
 to its nearest gap and the longer of two rivals wins. Gaps shrink, pieces that
-found none wait for the next round, and new sequences are opened for the longest
-pieces whenever the gaps run dry.
+found none wait for the next round. When few find one, a round deals all sizes
+out mixed; when that places few as well, new sequences are opened for the longest
+pieces.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from listsync.llm.staging import staged
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 0
-CACHED = 500_000
+CACHED = 300_000
 ROWS_PER_RANGE = 25_000
 STATE = "piece_id bigint, length int, sequence_id bigint, gap int"
 
@@ -161,7 +162,7 @@ def pack(pieces: DataFrame, capacity: int, id_col: str, length_col: str = "lengt
     state = pieces.select(F.col(id_col).cast("bigint").alias("piece_id"), F.col(length_col).cast("int").alias("length"),
                           none.alias("sequence_id"), F.lit(0).alias("gap"))
     is_gap, waits = F.col("piece_id") < 0, F.col("sequence_id") < 0
-    placed, dry = [], True
+    placed, dry, mixed = [], True, False
     while True:
         # At most one row for each length, whatever the number of pieces.
         kind = F.when(is_gap, "gap").when(waits, "waits").otherwise("placed")
@@ -173,8 +174,11 @@ def pack(pieces: DataFrame, capacity: int, id_col: str, length_col: str = "lengt
                 "piece_id", "sequence_id", (F.lit(capacity) - F.col("gap")).alias("offset")))
         if not waiting and placed:
             break
-        state = state.where(is_gap | waits)
-        if dry or rows["placed"] * 50 < rows["waits"]:
+        # A gap below the shortest waiting piece stays as it is.
+        state = state.where(is_gap & (F.col("gap") >= (waiting[-1][0] if waiting else 0)) | waits)
+        stalled = rows["placed"] * 50 < rows["waits"]
+        dry, mixed = dry or stalled and mixed, stalled and not mixed and not dry
+        if dry:
             opens = waits & ((F.col("length") > _opening_length(waiting, capacity))
                              | (F.col("length") == (waiting[0][0] if waiting else 0)))
             first = state.where(opens)
@@ -185,8 +189,10 @@ def pack(pieces: DataFrame, capacity: int, id_col: str, length_col: str = "lengt
         ranges = 1 + (rows["gap"] + rows["waits"]) // ROWS_PER_RANGE
         dry = ranges == 1  # one task has tried every pair
         size = F.when(is_gap, F.col("gap")).otherwise(F.col("length"))
-        state = staged(state.repartitionByRange(ranges, size, F.xxhash64("piece_id", "sequence_id"))
-                       .mapInArrow(match, STATE), "packing-round")
+        spread = F.xxhash64("piece_id", "sequence_id")
+        dealt = (state.coalesce(1) if dry else state.repartition(ranges, spread) if mixed
+                 else state.repartitionByRange(ranges, size, spread))
+        state = staged(dealt.mapInArrow(match, STATE), "packing-round")
     return reduce(DataFrame.unionByName, placed).withColumn("offset", F.col("offset").cast("bigint"))
 
 
