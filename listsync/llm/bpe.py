@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -21,6 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from listsync.llm.memory import Memory
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 CACHED = 500_000
 # White space to Python, ordinary characters to the vocabulary file.
@@ -33,27 +36,27 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-class Words(dict):
+class Words(Memory):
     """Bytes of the token ids (native 32-bit integers) of each word, given by
     its symbols, one for each byte; computed when first asked for."""
 
     def __init__(self, ids: dict[str, int], end: str, merges: list[tuple[str, str]]):
-        super().__init__()
+        super().__init__(CACHED)
         self.ids, self.end = ids, end
         self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
         self.merged = [ids[a + b] for a, b in merges]
 
-    def __missing__(self, word: str) -> bytes:
+    def make(self, word: str) -> bytes:
         symbols = [self.ids[c] for c in word[:-1]]
         symbols.append(self.ids[word[-1] + self.end])
-        return remember(self, word, array("i", merge_symbols(symbols, self.ranks, self.merged)).tobytes())
+        return array("i", merge_symbols(symbols, self.ranks, self.merged)).tobytes()
 
 
-class Encoder(dict):
+class Encoder(Memory):
     """The same for each run of characters without white space."""
 
     def __init__(self, vocabulary: str):
-        super().__init__()
+        super().__init__(CACHED)
         file = json.loads(vocabulary)
         model = file["model"]
         self.words = Words(model["vocab"], model["end_of_word_suffix"], model["merges"])
@@ -62,29 +65,27 @@ class Encoder(dict):
         library = Tokenizer.from_str(vocabulary)
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
 
-    def __missing__(self, run: str) -> bytes:
+    def make(self, run: str) -> bytes:
         if run.isascii():
             if run.isalpha():  # always a single word
-                return remember(self, run, self.words[run.lower()])
+                return self.words[run.lower()]
             core = run[:-1]
             if run[-1] in ".," and core.isalpha():  # by far the most frequent marks
-                return remember(self, run, self[core] + self.words[run[-1]])
+                return self.words[core.lower()] + self.words[run[-1]]
         parts = self.specials.split(run) if any(s in run for s in self.special) else [run]
-        return remember(self, run, b"".join(
+        return b"".join(
             self.special.get(part) or b"".join([self.words[w] for w, _ in self.split(self.normalise(part))])
-            for part in parts))
+            for part in parts)
 
     def encode(self, text: str) -> bytes:
         runs = regex.split(r"[\t-\r\x85\p{Z}]+", text) if any(c in text for c in SEPARATORS) else text.split()
         return b"".join(map(self.__getitem__, runs))
 
 
-def remember(cache: dict[str, bytes], key: str, found: bytes) -> bytes:
-    """Store and return ``found``; a full cache starts anew."""
-    if len(cache) >= CACHED:
-        cache.clear()
-    cache[key] = found
-    return found
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> Encoder:
+    """One for each worker process, so that its memory outlives a task."""
+    return Encoder(vocabulary)
 
 
 def merge_symbols(ids: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
@@ -121,13 +122,11 @@ def encode(docs: DataFrame, text_col: str = "text", into: str = "token_ids",
     empty and has none. A column of that name is replaced. Strings of special
     tokens in a text become those tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
-    encoders: list[Encoder] = []
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(Encoder(shared.value))
-        found = [encoders[0].encode(t.as_py() or "") for t in texts]
+        own = encoder(shared.value)
+        found = [own.encode(t.as_py() or "") for t in texts]
         offsets = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
