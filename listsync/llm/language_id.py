@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +26,8 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 # A character that no piece covers: equally unlikely in every language.
 UNKNOWN = 1e-7
 TINY = 1e-150
-CACHED_WORDS = 400_000
-GROUP_CHARS = 4_000_000
+CACHED_WORDS = 300_000
+GROUP_CHARS = 1_000_000
 
 
 def vocabulary(path: str | None = None) -> list[str]:
@@ -218,6 +220,18 @@ class WordScores:
                          for words in split])
 
 
+@dataclass(eq=False)
+class Trained:
+    pieces: list[str]
+    models: list[np.ndarray]
+
+
+@lru_cache(maxsize=1)
+def scores_of(trained: Trained) -> WordScores:
+    """One for each worker process: it outlives a task, but not the model."""
+    return WordScores(trained.pieces, trained.models)
+
+
 def grouped(texts: pa.Array) -> Iterator[list[tuple[int, str]]]:
     """The texts that have a letter, with their positions, in groups of about
     ``GROUP_CHARS`` characters."""
@@ -241,15 +255,13 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], text_col: str = "tex
     replaced. A text that is null or has no letter is ``und`` with score 0, as
     is every text if no language was learnt."""
     languages = list(model)
-    # What the scores remember stays with the broadcast value, task after task.
-    scores = WordScores(vocabulary(vocabulary_path), list(model.values())) if model else None
-    shared = docs.sparkSession.sparkContext.broadcast(scores)
+    shared = docs.sparkSession.sparkContext.broadcast(Trained(vocabulary(vocabulary_path), list(model.values())))
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def guess(texts: pa.Array) -> pa.Array:
         names, certain = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         for group in grouped(texts):
-            logs = shared.value.of_texts([text for _, text in group]) if languages else []
+            logs = scores_of(shared.value).of_texts([text for _, text in group]) if languages else []
             for (i, _), found in zip(group, logs):
                 best = int(found.argmax())
                 names[i], certain[i] = languages[best], 1 / np.exp(found - found[best]).sum()
