@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, replace
 
 
@@ -27,7 +28,8 @@ class ExportConfig:
     pick: which order line represents a buyer: "first" (oldest purchase) or
         "last" (newest purchase, freshest contact data).
     store_name, currency: constants written into every record and order item.
-    as_of: the run's clock in epoch seconds, used for buyer activation times.
+    as_of: the run's clock in epoch seconds, used for buyer activation times;
+        now, if not given.
     source_timezone: the zone in which the shop's local timestamps are read.
     batch_size, buckets: how delivery requests are split for parallel sending.
     senders: how many tasks send at once, each with its own connection; the
@@ -43,13 +45,15 @@ class ExportConfig:
     pick: str = "first"
     store_name: str = "Shop"
     currency: str = "EUR"
-    as_of: int = 0
+    as_of: int | None = None
     source_timezone: str = "UTC"
     batch_size: int = 100
     buckets: int = 16
     senders: int = 16
 
     def __post_init__(self):
+        if self.as_of is None:  # one clock for the whole run
+            object.__setattr__(self, "as_of", int(time.time()))
         if self.pick not in ("first", "last"):
             raise ConfigError(f"pick must be 'first' or 'last', not {self.pick!r}")
         if not self.relay_text:

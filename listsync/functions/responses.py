@@ -18,4 +18,6 @@ def error_message(body) -> Column:
     verbatim, which may be broken JSON, plain text, HTML or blank; null for a
     null body."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.get_json_object(b, "$.error.message"), b)
+    # As the only element of an array, text after the JSON value is an error.
+    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    return F.coalesce(F.try_variant_get(parsed, "$[0].error.message", "string"), b)

@@ -14,9 +14,9 @@ def latin1(col) -> Column:
 
 
 def is_blank(col) -> Column:
-    """True for null, empty or white-space-only text."""
+    """True for null, empty or white-space-only text, Unicode spaces included."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | (F.regexp_replace(c, r"\s", "") == F.lit(""))
+    return c.isNull() | (F.regexp_replace(c, r"(?U)\s", "") == F.lit(""))
 
 
 def contains_ignore_case(col, text: str) -> Column:

@@ -68,7 +68,7 @@ def _subscribers(shop, config):
 
 
 def _receivers(shop, config):
-    return X.receivers(shop, config.with_(include_buyers=True, include_subscribers=True))
+    return X.receivers(shop, config)
 
 
 # Sources -------------------------------------------------------------------

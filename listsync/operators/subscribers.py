@@ -37,7 +37,7 @@ def subscriber_order_history(orders: DataFrame, lines: DataFrame, confirmed: Dat
     """Per subscribing customer (id not 0 or null), every line of every order,
     any status, as order items sorted by purchase time, order id, product id,
     price, quantity and product name, ascending with nulls last."""
-    ids = confirmed.where(_member()).select("customer_id").distinct()
+    ids = confirmed.where(_member()).select("customer_id")
     o = (orders.where(_member()).select("order_id", "customer_id", "purchased_at")
          .join(ids, "customer_id", "left_semi"))
     l = lines.select("order_id", "product_id", "product_name", "price", "quantity")
@@ -63,7 +63,7 @@ def subscriber_order_items(orders: DataFrame, lines: DataFrame, confirmed: DataF
     partitioned by customer and history order, so the history of a customer
     holding a large share of all lines is spread over many tasks and numbered
     there. Use this form to store, page or send very long histories."""
-    ids = confirmed.where(_member()).select("customer_id").distinct()
+    ids = confirmed.where(_member()).select("customer_id")
     o = (orders.where(_member()).select("order_id", "customer_id", "purchased_at")
          .join(ids, "customer_id", "left_semi"))
     l = lines.select("order_id", "product_id", "product_name", "price", "quantity")

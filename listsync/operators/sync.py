@@ -73,7 +73,9 @@ def merge_receivers(target: DataFrame, receivers: DataFrame, group_id: str) -> D
 
 
 def write_snapshot(df: DataFrame, path: str, reads_from: list[str] = ()) -> str:
-    """Write a target snapshot to a new folder, partitioned by group.
+    """Write a target snapshot to a new folder, with a sub-folder for each
+    group. Folders carry an encoded copy of the group id, which stays a column
+    of the files: a folder name can't hold a blank id or keep leading zeros.
 
     Refuses a folder that is, contains or lies inside any snapshot the plan
     reads, and never overwrites an existing folder.
@@ -81,16 +83,12 @@ def write_snapshot(df: DataFrame, path: str, reads_from: list[str] = ()) -> str:
     for src in reads_from:
         if same_or_nested(path, src):
             raise ValueError(f"refusing to write snapshot {path} over its input {src}")
-    df.select(*TARGET_COLUMNS).write.mode("errorifexists").partitionBy("group_id").parquet(path)
+    folder = F.concat(F.lit("g-"), F.url_encode(F.coalesce("group_id", F.lit(""))))
+    (df.select(*TARGET_COLUMNS, folder.alias("group_folder"))
+     .write.mode("errorifexists").partitionBy("group_folder").parquet(path))
     return path
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a snapshot written by :func:`write_snapshot` (group folders stay
-    strings) in the target's column order."""
-    return spark.read.schema(schemas.TARGET_SNAPSHOT).parquet(path).select(*TARGET_COLUMNS)
-
-
 def sync_diff_counts(receivers: DataFrame, target: DataFrame, group_id: str) -> DataFrame:
     """How many receivers an export would insert, update and leave unchanged
     in the group; always three rows."""

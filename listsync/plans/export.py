@@ -17,7 +17,8 @@ from listsync.operators.filters import confirmed_subscribers
 from listsync.operators.subscribers import (attach_history, subscriber_order_history,
                                             subscriber_receivers,
                                             subscriber_receivers_without_history)
-from listsync.operators.sync import merge_receivers, read_snapshot, write_snapshot
+from listsync.operators.sync import merge_receivers, write_snapshot
+from listsync.sources.target import read_snapshot
 from listsync.sources.shop import ShopTables
 
 

@@ -9,15 +9,16 @@ from listsync.sources.shop import read_table
 
 
 def read_target(spark: SparkSession, location: str) -> DataFrame:
-    """The whole target snapshot ``{location}/target_receivers.parquet``."""
-    return read_table(spark, location, "target_receivers")
+    """The whole target snapshot ``{location}/target_receivers.parquet``,
+    which may be one that an export wrote."""
+    return read_table(spark, location, "target_receivers").drop("group_folder")
 
 
 def scan_target_receivers(target: DataFrame, group_id: str) -> DataFrame:
     """One group's receivers, all columns unchanged.
 
-    The group is compared verbatim; the filter reaches the Parquet scan, and
-    a snapshot partitioned by group reads only that group's folder.
+    The group is compared verbatim; the filter reaches the Parquet scan, which
+    skips files of other groups by their statistics.
     """
     return target.where(F.col("group_id") == F.lit(group_id))
 
@@ -29,9 +30,6 @@ def read_delivery_log(spark: SparkSession, location: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a target snapshot written by :func:`listsync.operators.sync.write_snapshot`.
-
-    The schema is given, so the group folder names stay strings rather than
-    being guessed as numbers.
-    """
+"""
     cols = [f.name for f in schemas.TARGET_SNAPSHOT.fields]
     return spark.read.schema(schemas.TARGET_SNAPSHOT).parquet(path).select(*cols)

@@ -37,11 +37,9 @@ def delivery_outcome_stream(spark: SparkSession, log_dir: str, out_dir: str,
     """Process every log file available in ``log_dir``, then stop; resume
     from ``out_dir`` on the next call. Returns the current totals."""
     reader = spark.readStream.schema(schemas.DELIVERY_LOG)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    totals = (reader.parquet(log_dir).groupBy("group_id")
+    totals = (reader.parquet(f"{log_dir}/{file_glob}" if file_glob else log_dir).groupBy("group_id")
               .agg(F.count("*").alias("requests"),
                    F.count_if(~is_success("http_status")).alias("failed")))
     commits = f"{out_dir}/commits"

@@ -147,15 +147,14 @@ def append_records(spark: SparkSession, subscriptions_dir: str, shop: ShopTables
                    state_dir: str, config: ExportConfig, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> None:
     """Stream every subscription file available in ``subscriptions_dir``
-    (optionally only names matching ``file_glob``) into the record log, then
+    (optionally only files or folders matching ``file_glob``) into the record log, then
     stop; progress is kept in ``state_dir``."""
     record_commits = f"{state_dir}/record_commits"
     reader = spark.readStream.schema(schemas.SHOP_SUBSCRIBERS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(subscriptions_dir)
+    # In the path, the pattern matches a table stored as a folder as well.
+    stream = reader.parquet(f"{subscriptions_dir}/{file_glob}" if file_glob else subscriptions_dir)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         if is_committed(spark, record_commits, batch_id):
