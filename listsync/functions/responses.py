@@ -12,12 +12,19 @@ def is_success(status) -> Column:
     return s.between(200, 299)
 
 
+def json_body(body) -> Column:
+    """A body as a variant when the whole of it is one JSON value, else null."""
+    b = F.col(body) if isinstance(body, str) else body
+    # As the only element of an array, text after the JSON value is an error
+    # or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+
+
 def error_message(body) -> Column:
     """The error text of a failed response: the value at ``error.message`` of
     a JSON body when it is present and not null (as text), else the raw body,
     verbatim, which may be broken JSON, plain text, HTML or blank; null for a
     null body."""
     b = F.col(body) if isinstance(body, str) else body
-    # As the only element of an array, text after the JSON value is an error.
-    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    return F.coalesce(F.try_variant_get(parsed, "$[0].error.message", "string"), b)
+    return F.coalesce(F.try_variant_get(json_body(b), "$.error.message", "string"), b)

@@ -9,6 +9,8 @@ below the session's ``spark.checkpoint.dir``. Every job uses
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listsync.config import ExportConfig
@@ -22,11 +24,14 @@ from listsync.operators import filters as FL
 from listsync.operators import orders as O
 from listsync.operators import ranking as R
 from listsync.operators import reports as RP
+from listsync.operators import snapshots as SN
 from listsync.operators import subscribers as S
 from listsync.operators import sync as SY
 from listsync.plans import export as X
+from listsync.plans import schedule as SCH
 from listsync.sources import shop as SRC
 from listsync.sources import target as TG
+from listsync.streaming import buyer_feed as BF
 from listsync.streaming import delivery_outcome as DS
 from listsync.streaming import incremental as INC
 from listsync.workspace import new_run_dir
@@ -42,6 +47,7 @@ SHOP_SETTINGS = ExportConfig(
 # Zone in which subscription times are shown as epoch seconds.
 SUBSCRIPTION_ZONE = "Europe/Berlin"
 PAGE, PAGE_SIZE = 3, 100
+RUN_DATES = [dt.date(2025, 1, 1), dt.date(2026, 1, 1), dt.date(2027, 1, 1)]
 
 SUBSCRIPTION_ORDER = ["subscribed_at", "email", "customer_id", "first_name", "last_name"]
 
@@ -386,6 +392,34 @@ def export_subscribers(spark, data_dir, config=SHOP_SETTINGS):
     return export_receivers(spark, data_dir, config.with_(include_buyers=False))
 
 
+def scheduled_exports(spark, data_dir, config=SHOP_SETTINGS, dates=RUN_DATES):
+    """Export the subscribers on a series of dates, each run continuing from
+    the snapshot of the one before; reports every group after every run."""
+    return SCH.scheduled_exports(_shop(spark, data_dir), _target(spark, data_dir), _target_path(data_dir),
+                                 new_run_dir(spark, "scheduled_exports"), dates, config.with_(include_buyers=False))
+
+
+def target_snapshot_compaction(spark, data_dir):
+    """Fold a series of increments into one snapshot of the target list; a
+    report of what each step changed is written beside it."""
+    path = new_run_dir(spark, "target_compaction")
+    folded = SN.fold_increments(_target(spark, data_dir), TG.read_increments(spark, data_dir))
+    SY.write_snapshot(folded, f"{path}/target", [_target_path(data_dir)],
+                      ["added_step", "changed_steps", "unchanged_steps"])
+    snapshot = spark.read.schema(folded.schema).parquet(f"{path}/target")
+    SN.step_report(snapshot).write.parquet(f"{path}/steps")
+    return snapshot.select(*SY.TARGET_COLUMNS, "changed_steps")
+
+
+def apply_delivery_log(spark, data_dir):
+    """Add the receivers that the service accepted to the target list, so that
+    the next export updates them instead of inserting them again."""
+    path = new_run_dir(spark, "applied_delivery_log") + "/target"
+    applied = SN.apply_delivery_log(_target(spark, data_dir), TG.read_delivery_log(spark, data_dir))
+    SY.write_snapshot(applied, path, [_target_path(data_dir)], ["delivered_at"])
+    return spark.read.schema(applied.schema).parquet(path).select(*applied.columns).drop("orders")
+
+
 def sync_diff_counts(spark, data_dir, config=SHOP_SETTINGS):
     """How many receivers an export would insert, update and leave unchanged."""
     rec = _receivers(_shop(spark, data_dir), config)
@@ -445,9 +479,15 @@ def deliver_receivers(spark, data_dir, config=SHOP_SETTINGS, transport_factory=D
     another is given) and return the written log."""
     group = config.require_group()
     reqs = X.planned_requests(_shop(spark, data_dir), _target(spark, data_dir), config)
-    path = new_run_dir(spark, "delivery_log") + "/log"
-    D.write_log(D.deliver_receivers(reqs, group, transport_factory, config.senders), path)
-    return spark.read.parquet(path)
+    return D.deliver_in_rounds(reqs, group, transport_factory, config.senders,
+                               new_run_dir(spark, "delivery_log") + "/log")
+
+
+def resume_delivery(spark, data_dir, config=SHOP_SETTINGS, transport_factory=D.DryRunTransport):
+    """Send the planned requests that have no response in the delivery log, as
+    after an export that stopped halfway, and return them."""
+    return X.resume_delivery(_shop(spark, data_dir), _target(spark, data_dir), TG.read_delivery_log(spark, data_dir),
+                             new_run_dir(spark, "resume_delivery") + "/log", config, transport_factory, config.senders)
 
 
 def export_receivers_rest(spark, data_dir, config=SHOP_SETTINGS, transport_factory=D.DryRunTransport):
@@ -504,3 +544,11 @@ def delivery_outcome_stream(spark, data_dir, out_dir=None):
     """Stream the delivery log into running per-group totals."""
     out = out_dir or new_run_dir(spark, "delivery_outcome")
     return DS.delivery_outcome_stream(spark, data_dir, out, file_glob="delivery_log*.parquet")
+
+
+def order_stream_buyer_sync(spark, data_dir, config=SHOP_SETTINGS, state_dir=None):
+    """Stream the orders into the buyer feed, writing the record of every
+    affected buyer anew; resumes from ``state_dir`` when given."""
+    shop = _shop(spark, data_dir)
+    return BF.order_stream_buyer_sync(spark, f"{data_dir}/shop_orders*.parquet", shop.lines, shop.customers,
+                                      state_dir or new_run_dir(spark, "buyer_sync"), config)

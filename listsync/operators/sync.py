@@ -72,19 +72,20 @@ def merge_receivers(target: DataFrame, receivers: DataFrame, group_id: str) -> D
     return others.unionByName(j.select(*out))
 
 
-def write_snapshot(df: DataFrame, path: str, reads_from: list[str] = ()) -> str:
+def write_snapshot(df: DataFrame, path: str, reads_from: list[str] = (),
+                   working_columns: list[str] = ()) -> str:
     """Write a target snapshot to a new folder, with a sub-folder for each
     group. Folders carry an encoded copy of the group id, which stays a column
     of the files: a folder name can't hold a blank id or keep leading zeros.
 
-    Refuses a folder that is, contains or lies inside any snapshot the plan
+    ``working_columns`` are kept beside the target's own. Refuses a folder that is, contains or lies inside any snapshot the plan
     reads, and never overwrites an existing folder.
     """
     for src in reads_from:
         if same_or_nested(path, src):
             raise ValueError(f"refusing to write snapshot {path} over its input {src}")
     folder = F.concat(F.lit("g-"), F.url_encode(F.coalesce("group_id", F.lit(""))))
-    (df.select(*TARGET_COLUMNS, folder.alias("group_folder"))
+    (df.select(*TARGET_COLUMNS, *working_columns, folder.alias("group_folder"))
      .write.mode("errorifexists").partitionBy("group_folder").parquet(path))
     return path
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from listsync.config import ExportConfig
 from listsync.functions.payload import receiver_payload
 from listsync.operators.buyers import buyer_receivers
-from listsync.operators.delivery import (Transport, classify_responses, deliver_receivers,
-                                         export_summary, request_plan, write_log)
+from listsync.operators.delivery import (Transport, classify_responses, deliver_in_rounds,
+                                         export_summary, pending_requests, request_plan)
 from listsync.operators.feeds import latest_per_email, union_feeds
 from listsync.operators.ranking import assign_batches
 from listsync.operators.filters import confirmed_subscribers
@@ -77,9 +77,18 @@ def export_receivers_rest(spark: SparkSession, shop_location: str, target: DataF
     group = config.require_group()
     shop = ShopTables(spark, shop_location)
     requests = planned_requests(shop, target, config)
-    write_log(deliver_receivers(requests, group, transport_factory, senders), log_path)
-    log = spark.read.parquet(log_path)
-    return export_summary(log, group)
+    return export_summary(deliver_in_rounds(requests, group, transport_factory, senders, log_path), group)
+
+
+def resume_delivery(shop: ShopTables, target: DataFrame, logged: DataFrame, log_path: str, config: ExportConfig,
+                    transport_factory: Callable[[], Transport], senders: int) -> DataFrame:
+    """Continue an export that stopped: send the planned requests that have no
+    response in ``logged``, log them to ``log_path`` and return them."""
+    group = config.require_group()
+    pending = pending_requests(request_plan(receivers(shop, config), target, group), logged, group)
+    deliver_in_rounds(assign_batches(pending, config.batch_size, config.buckets), group, transport_factory, senders,
+                      log_path)
+    return shop.spark.read.parquet(f"{log_path}-requests").select("email", "action", "method", "path", "attempts")
 
 
 def responses(spark: SparkSession, log_path: str) -> DataFrame:

@@ -53,6 +53,10 @@ TARGET_RECEIVERS = _schema(
 # A target snapshot written by an export also carries the orders it sent.
 TARGET_SNAPSHOT = T.StructType(TARGET_RECEIVERS.fields + [T.StructField("orders", ORDER_ITEMS, True)])
 
+# Records written to the target list by a series of exports.
+TARGET_INCREMENTS = T.StructType(
+    [T.StructField("change_id", _L, True), T.StructField("step", _I, True)] + TARGET_SNAPSHOT.fields[1:])
+
 DELIVERY_LOG = _schema(
     ("request_id", _L), ("ts", _TS), ("group_id", _S), ("method", _S), ("path", _S),
     ("email", _S), ("http_status", _I), ("body", _S))
@@ -77,7 +81,8 @@ SHOP_TABLES = {
     "shop_subscribers": SHOP_SUBSCRIBERS,
 }
 
-ALL_TABLES = dict(SHOP_TABLES, target_receivers=TARGET_RECEIVERS, delivery_log=DELIVERY_LOG)
+ALL_TABLES = dict(SHOP_TABLES, target_receivers=TARGET_RECEIVERS,
+                  target_increments=TARGET_INCREMENTS, delivery_log=DELIVERY_LOG)
 
 # Columns holding Latin-1 bytes, decoded to text wherever they are shown.
 LATIN1_COLUMNS = {

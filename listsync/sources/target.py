@@ -28,6 +28,11 @@ def read_delivery_log(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "delivery_log")
 
 
+def read_increments(spark: SparkSession, location: str) -> DataFrame:
+    """The records written by a series of exports, ``{location}/target_increments.parquet``."""
+    return read_table(spark, location, "target_increments")
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a target snapshot written by :func:`listsync.operators.sync.write_snapshot`.
 """
