@@ -28,6 +28,9 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 CACHED = 500_000
 # White space to Python, ordinary characters to the vocabulary file.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Letters before this one stay as they are when Unicode text is normalised, so
+# that a run of them is always a single word.
+BEYOND_LATIN = "\u0250"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -63,15 +66,16 @@ class Encoder(Memory):
         self.special = {t["content"]: array("i", [t["id"]]).tobytes() for t in file["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         library = Tokenizer.from_str(vocabulary)
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        # The character that stands for each byte: itself, or one after U+00FF.
+        self.visible = dict(zip(sorted({*range(256)} - {*plain}), range(0x100, 0x200)))
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
 
     def make(self, run: str) -> bytes:
-        if run.isascii():
-            if run.isalpha():  # always a single word
-                return self.words[run.lower()]
-            core = run[:-1]
-            if run[-1] in ".," and core.isalpha():  # by far the most frequent marks
-                return self.words[core.lower()] + self.words[run[-1]]
+        core = run[:-1] if run[-1] in ".," else run  # by far the most frequent marks
+        if core.isalpha() and max(core) < BEYOND_LATIN and (small := core.lower()).isalpha():
+            word = self.words[small if small.isascii() else small.encode().decode("latin-1").translate(self.visible)]
+            return word if core is run else word + self.words[run[-1]]
         parts = self.specials.split(run) if any(s in run for s in self.special) else [run]
         return b"".join(
             self.special.get(part) or b"".join([self.words[w] for w, _ in self.split(self.normalise(part))])
@@ -92,27 +96,37 @@ def merge_symbols(ids: list[int], ranks: dict[int, int], merged: list[int]) -> l
     """Apply merges, the lowest rank first and the leftmost first among equals.
     ``ranks`` has the rank of a pair of ids (the first in the upper 32 bits),
     ``merged`` what each rank makes of it."""
-    size = len(ids)
+    size, find = len(ids), ranks.get
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    # What each symbol and its right neighbour become; -1 if they don't merge.
+    makes = [-1] * size
     # A queue entry is rank * size + position of the left symbol.
-    queue = [ranks[pair] * size + i for i, (a, b) in enumerate(zip(ids, ids[1:])) if (pair := a << 32 | b) in ranks]
+    queue = []
+    for i in range(size - 1):
+        if (rank := find(ids[i] << 32 | ids[i + 1])) is not None:
+            makes[i] = merged[rank]
+            queue.append(rank * size + i)
     heapify(queue)
     while queue:
-        rank, i = divmod(heappop(queue), size)
-        right, new = after[i], merged[rank]
-        if right >= size or ids[i] < 0:
-            continue
-        now = ranks.get(ids[i] << 32 | ids[right])
-        if now is None or merged[now] != new:
+        entry = heappop(queue)
+        new, i = merged[entry // size], entry % size
+        if makes[i] != new:
             continue  # one of the two symbols has changed since
+        right = after[i]
         ids[i], ids[right] = new, -1
+        makes[i] = makes[right] = -1
         after[i] = follower = after[right]
         if follower < size:
             before[follower] = i
-            if (found := ranks.get(new << 32 | ids[follower])) is not None:
-                heappush(queue, found * size + i)
-        if (left := before[i]) >= 0 and (found := ranks.get(ids[left] << 32 | new)) is not None:
-            heappush(queue, found * size + left)
+            if (rank := find(new << 32 | ids[follower])) is not None:
+                makes[i] = merged[rank]
+                heappush(queue, rank * size + i)
+        if (left := before[i]) >= 0:
+            if (rank := find(ids[left] << 32 | new)) is None:
+                makes[left] = -1
+            else:
+                makes[left] = merged[rank]
+                heappush(queue, rank * size + left)
     return [x for x in ids if x >= 0]
 
 
