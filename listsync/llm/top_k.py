@@ -87,6 +87,11 @@ class Best:
                 if len(order) == self.k:
                     self.least[i] = values[order[-1]]
 
+    def rows(self) -> pa.RecordBatch:
+        names, values = (np.concatenate(x) for x in zip(*self.found))
+        return pa.record_batch({"query_id": np.repeat(self.ids, [len(x) for x, _ in self.found]),
+                                "id": names, "score": values})
+
 
 def rest_lengths(vectors: np.ndarray) -> list[np.ndarray]:
     """Length of what remains of each vector after 0, 1, 2... steps."""
@@ -116,20 +121,25 @@ def search(rows: DataFrame, is_query: str, k: int, id_col: str, vector_col: str)
                   .withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple[int, bytes], Best] = {}
+        # Blocks arrive sorted by query block, so only one is held at a time. In
+        # any other order more rows would leave here, with the same final result.
+        name, best = None, None
         for batch in batches:
             for row in batch.to_pylist():
-                width, name = row["width"], (row["width"], row["query_ids"])
-                if (best := seen.get(name)) is None:
-                    ids = np.frombuffer(row["query_ids"], np.int64)
-                    best = seen[name] = Best(ids, np.frombuffer(row["queries"], np.int64).reshape(width, len(ids)), k)
+                width = row["width"]
+                if name != (width, row["query_ids"]):
+                    if best:
+                        yield best.rows()
+                    name, ids = (width, row["query_ids"]), np.frombuffer(row["query_ids"], np.int64)
+                    best = Best(ids, np.frombuffer(row["queries"], np.int64).reshape(width, len(ids)), k)
                 ids = np.frombuffer(row["ids"], np.int64)
                 best.meet(ids, np.frombuffer(row["vectors"], np.int64).reshape(width, len(ids)))
-        for best in seen.values():
-            for query, (names, values) in zip(best.ids, best.found):
-                yield pa.record_batch({"query_id": np.full(len(names), query), "id": names, "score": values})
+        if best:
+            yield best.rows()
 
-    found = candidates.join(queries, ["part", "width"]).mapInArrow(compare, "query_id bigint, id bigint, score bigint")
+    # A merge join pairs each row of its left side with all matches in turn.
+    met = queries.hint("merge").join(candidates, ["part", "width"])
+    found = met.mapInArrow(compare, "query_id bigint, id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
