@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from listsync.llm.memory import Memory
+from listsync.llm.memory import Memory, kept_in_worker
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 CACHED = 500_000
@@ -86,7 +85,7 @@ class Encoder(Memory):
         return b"".join(map(self.__getitem__, runs))
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def encoder(vocabulary: str) -> Encoder:
     """One for each worker process, so that its memory outlives a task."""
     return Encoder(vocabulary)

@@ -13,13 +13,14 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from listsync.llm.memory import kept_in_worker
+
 UNDETERMINED = "und"
 WORD_START = "▁"
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -226,7 +227,7 @@ class Trained:
     models: list[np.ndarray]
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def scores_of(trained: Trained) -> WordScores:
     """One for each worker process: it outlives a task, but not the model."""
     return WordScores(trained.pieces, trained.models)

@@ -1,8 +1,38 @@
-"""A bounded memory for values computed again and again, such as the token ids
-of frequent words."""
+"""What worker processes remember: a bounded memory for values computed again
+and again, such as the token ids of frequent words, and the objects that hold
+such memories from one task to the next."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+from typing import Any
+
+from pyspark import TaskContext
+
+_kept: dict[tuple[Callable, Any], list] = {}  # value and the last task that used it
+
+
+def kept_in_worker(make: Callable[..., Any]) -> Callable[..., Any]:
+    """Let a worker process keep what ``make`` returns for its arguments, so that
+    it outlives a task. Whenever something new is made, all that the current task
+    hasn't used is dropped: operators that run one after the other never fill the
+    memory together, while several in one task keep theirs."""
+
+    @wraps(make)
+    def find(*key: Any) -> Any:
+        context = TaskContext.get()
+        task = context.taskAttemptId() if context else None
+        if (make, key) not in _kept:
+            for other in [k for k, (_, user) in _kept.items() if user != task]:
+                del _kept[other]
+            _kept[make, key] = [make(*key), task]
+        entry = _kept[make, key]
+        entry[1] = task
+        return entry[0]
+
+    return find
+
 
 class Memory(dict):
     """Computes a missing value with :meth:`make` and keeps it. When ``most``

@@ -16,14 +16,14 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
-from listsync.llm.memory import Memory
+from listsync.llm.memory import Memory, kept_in_worker
 from listsync.llm.staging import staged
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -63,7 +63,7 @@ class Tokenizer(Memory):
         return b"".join(map(self.__getitem__, parts))
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def tokenizer_of(vocabulary: str) -> Tokenizer:
     """One for each worker process, so that its memory outlives a task."""
     return Tokenizer(vocabulary)

@@ -17,6 +17,8 @@ from math import exp, log
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from listsync.llm.memory import kept_in_worker
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Names of sites as labelled examples: first unwanted ones, then ordinary ones.
 UNWANTED = tuple((
@@ -86,7 +88,7 @@ class Filter:
         return 1 / (1 + exp(-max(-500.0, min(500.0, logit))))
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def filter_of(vocabulary: str, unwanted: tuple[str, ...], ordinary: tuple[str, ...]) -> Filter:
     return Filter(vocabulary, unwanted, ordinary)
 
