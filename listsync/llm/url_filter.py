@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 from math import exp, log
 
@@ -18,33 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from listsync.llm.memory import kept_in_worker
+from listsync.llm.site_names import ORDINARY, UNWANTED
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-# Names of sites as labelled examples: first unwanted ones, then ordinary ones.
-UNWANTED = tuple((
-    "adult-video ad-server bets-online best-casino cheap-viagra "
-    "click-ads escort-girls fake-watches free-casino free-porn hot-sex jackpot-slots link-farm "
-    "loan-fast lottery-win nude-cams online-pharmacy pills-shop poker-bonus porn-tube promo-spam "
-    "replica-bags seo-links sex-chat slots-bonus sports-betting track-clicks viagra-pills "
-    "win-money xxx-video").split())
-ORDINARY = tuple((
-    "art-museum bike-repair book-club car-review city-library climate-report cooking-school data-science "
-    "family-doctor film-review football-club free-software garden-center health-center history-archive "
-    "home-page kids-games language-school local-news math-help music-school nature-photo news-online "
-    "open-source photo-blog public-radio recipe-book science-news shop-online sports-news state-university "
-    "travel-guide video-lessons weather-today web-design world-map").split())
 MARKS = re.compile(r"[^a-z]+")
 
 
 class Words:
     """Splits names into words. Word probabilities fall with the rank in a
-    public vocabulary (Zipf's law); unknown letters cost more, each alone."""
+    public vocabulary (Zipf's law), which ``more`` words follow; unknown letters
+    cost more, each alone."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, more: Iterable[str] = ()):
         model = json.loads(vocabulary)["model"]
         end = model["end_of_word_suffix"]
         found = [w.removesuffix(end) for w, _ in sorted(model["vocab"].items(), key=lambda x: x[1]) if w.endswith(end)]
-        words = [w for w in found if w.isascii() and w.isalpha() and len(w) > 2]
+        words = [w for w in dict.fromkeys([*found, *more]) if w.isascii() and w.isalpha() and len(w) > 2]
         total = sum(1 / (rank + 10) for rank in range(len(words)))
         self.cost = {w: log((rank + 10) * total) for rank, w in enumerate(words)}
         self.longest = max(map(len, words), default=1)
@@ -72,7 +62,7 @@ class Filter:
     """Scores the words of URLs; see :func:`judge`."""
 
     def __init__(self, vocabulary: str, unwanted: tuple[str, ...], ordinary: tuple[str, ...]):
-        self.words = Words(vocabulary)
+        self.words = Words(vocabulary, (w for name in (*unwanted, *ordinary) for w in MARKS.split(name.lower())))
         counts = [Counter(w for name in names for w in self.tokens(name)) for names in (unwanted, ordinary)]
         known = set().union(*counts)
         totals = [sum(c.values()) + len(known) for c in counts]

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -268,3 +269,23 @@ def test_url_rules_and_words(spark):
                    5: ("ads.org", "", None, "allow"), 6: ("free-casinobonus.example", "/", None, "block"),
                    7: ("citymuseum.example", "/news", None, "allow")}
     assert url_filter.Words(bpe.read_vocabulary()).split("citymuseum") == ["city", "museum"]
+
+
+def test_one_telling_word_blocks_a_host():
+    known = url_filter.Filter(bpe.read_vocabulary(), url_filter.UNWANTED, url_filter.ORDINARY)
+    for word in ["adult", "nude", "escort", "lottery", "xxx", "casino", "porn", "viagra", "poker"]:
+        assert known.unwanted(f"pages.{word}.example", "/", 0.3) > 0.5, word
+    for word in ["free", "online", "video", "shop", "via", "from", "education"]:
+        assert known.unwanted(f"pages.{word}.example", "/", 0.3) < 0.5, word
+
+
+def test_names_left_out_of_learning_are_told():
+    def part(names, fold, inside):
+        return tuple(n for n in names if (zlib.crc32(n.encode()) % 5 == fold) == inside)
+
+    blocked = [0, 0]
+    for fold in range(5):
+        learnt = url_filter.Filter(bpe.read_vocabulary(), *(part(n, fold, False) for n in (url_filter.UNWANTED, url_filter.ORDINARY)))
+        for i, names in enumerate((url_filter.UNWANTED, url_filter.ORDINARY)):
+            blocked[i] += sum(learnt.unwanted(n, "/", 0.3) > 0.5 for n in part(names, fold, True))
+    assert blocked[0] > 0.75 * len(url_filter.UNWANTED) and blocked[1] < 0.08 * len(url_filter.ORDINARY)
