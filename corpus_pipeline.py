@@ -18,8 +18,13 @@ NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no text or no letters."""
-    found = language_id.identify(docs, language_id.train(docs), into="_language")
+    """Drop documents whose language can't be told: no text or no letters.
+    Where no document is labelled with its language, none is learnt, and every
+    document with a letter stays."""
+    model = language_id.train(docs)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model, into="_language")
     return found.where(F.col("_language.lang") != language_id.UNDETERMINED).select(*_columns(docs))
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from listsync.llm import (bpe, exact_dedup, language_id, ngram_join, packing, quality, sharding, top_k, url_filter,
                           warc)
 from listsync.llm.components import smallest_reachable
@@ -231,6 +232,14 @@ def test_language_is_told_for_unseen_texts(spark, docs):
     assert {r.language.lang for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def test_documents_stay_where_no_language_is_labelled(docs, spark):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert left.columns == unlabelled.columns
+    with_letters = [t for t in [*ODD_TEXTS, "same text"] if t and any(c.isalpha() for c in t)]
+    assert Counter(r.text for r in left.collect()) == Counter(with_letters)
+
+
 def test_word_probability_sums_over_all_segmentations():
     pieces = ["a", "ab", "b", "ba", "bab"]
     probs = np.array([0.3, 0.2, 0.1, 0.25, 0.15, language_id.UNKNOWN, 0])
