@@ -164,8 +164,9 @@ def split_words(text: str) -> list[str]:
 def sample_by_label(labelled: DataFrame, text_col: str, label_col: str, most: int) -> DataFrame:
     """About ``most`` different texts of each label, chosen by a hash of the
     text; all, where a label has fewer."""
-    share = labelled.groupBy(label_col).agg((F.lit(float(most)) / F.count("*")).alias("_share"))
-    chosen = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
+    hashed = F.xxhash64(text_col)
+    share = labelled.groupBy(label_col).agg((F.lit(float(most)) / F.count_distinct(hashed)).alias("_share"))
+    chosen = F.pmod(hashed, F.lit(1 << 30)) < F.col("_share") * (1 << 30)
     return (labelled.select(text_col, label_col).join(F.broadcast(share), label_col).where(chosen)
             .select(text_col, label_col).distinct())
 

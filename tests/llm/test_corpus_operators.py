@@ -232,6 +232,13 @@ def test_language_is_told_for_unseen_texts(spark, docs):
     assert {r.language.lang for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def test_copies_leave_room_for_all_different_texts(spark):
+    few = spark.range(40_000).select(F.concat(F.lit("text "), F.col("id") % 400).alias("text"), F.lit("few").alias("lang"))
+    one = spark.range(5000).select(F.lit("the same").alias("text"), F.lit("one").alias("lang"))
+    sample = language_id.sample_by_label(few.union(one), "text", "lang", 500)
+    assert rows_of(sample.groupBy("lang").count(), "lang", "count") == {"few": (400,), "one": (1,)}
+
+
 def test_documents_stay_where_no_language_is_labelled(docs, spark):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     left = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
