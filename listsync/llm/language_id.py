@@ -137,17 +137,23 @@ def lattices(words: list[str], keys: PieceKeys) -> Iterator[tuple[list[int], Lat
 def fit(words: Counter, pieces: list[str], rounds: int = 2, longest_word: int = 40) -> np.ndarray:
     """Piece probabilities of one language from its word counts. The first
     estimate counts every occurrence of a piece; each round replaces it by the
-    expected counts over all segmentations (forward-backward)."""
-    usable = [w for w in words if len(w) <= longest_word]
-    times = np.array([words[w] for w in usable], float)
-    cut = [(times[group], lattice) for group, lattice in lattices(usable, PieceKeys(pieces))]
+    expected counts over all segmentations (forward-backward). Longer words, such
+    as whole sentences written without spaces, are learnt in stretches of
+    ``longest_word`` characters. Lattices are built anew for each round, so that
+    only one group of words is in memory."""
+    stretches: Counter = Counter()
+    for word, n in words.items():
+        for start in range(0, len(word), longest_word):
+            stretches[word[start:start + longest_word]] += n
+    usable, times, keys = list(stretches), np.array(list(stretches.values()), float), PieceKeys(pieces)
     counts = np.zeros(len(pieces) + 2)
-    for n, lattice in cut:
+    for group, lattice in lattices(usable, keys):
         for found in lattice.pieces:
-            counts += np.bincount(found.ravel(), np.repeat(n, found.shape[1]), len(counts))
+            counts += np.bincount(found.ravel(), np.repeat(times[group], found.shape[1]), len(counts))
     for _ in range(rounds):
         probs = _probabilities(counts)
-        counts = sum((lattice.expected_counts(probs, n) for n, lattice in cut), np.zeros(len(counts)))
+        counts = sum((lattice.expected_counts(probs, times[group]) for group, lattice in lattices(usable, keys)),
+                     np.zeros(len(counts)))
     return _probabilities(counts)
 
 
@@ -176,9 +182,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     """Piece probabilities of every language in ``labelled``.
 
     Learns from about ``texts_per_language`` different texts a language (a
-    documented bound: rows without text or language are ignored). Languages
-    are fitted in parallel; what comes back to the driver is one vector of the
-    vocabulary's size for each.
+    documented bound: rows without text or language are ignored), and from every
+    word of these, long ones in stretches. Languages are fitted in parallel; what
+    comes back to the driver is one vector of the vocabulary's size for each.
     """
     pieces = vocabulary(vocabulary_path)
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())

@@ -262,6 +262,20 @@ def test_word_probability_sums_over_all_segmentations():
     assert -4000 < long.log_probabilities(probs[:, None])[0, 0] < -1000  # no underflow
 
 
+def test_long_words_are_learnt_in_stretches():
+    pieces = ["a", "b", "c", "d"]
+    short, long = (language_id.fit(Counter({word: 1}), pieces) for word in ["ab" * 20, "ab" * 500])
+    assert short[0] > 0.4 and long[0] > 0.49 and long[1] > 0.49 and long[2] < 0.01
+    # Made-up sentences without spaces, in two invented languages.
+    draw = random.Random(6)
+    known = language_id.vocabulary()
+    models = [language_id.fit(Counter(language_id.WORD_START + invented(draw, x).replace(" ", "") for _ in range(20)), known)
+              for x in SOUNDS]
+    scores = language_id.WordScores(known, models)
+    for i, x in enumerate(SOUNDS):
+        assert (scores.of_texts([invented(draw, x).replace(" ", "") for _ in range(10)]).argmax(axis=1) == i).all()
+
+
 def test_quality_is_told_for_unseen_texts(spark, docs):
     draw = random.Random(5)
     good = [invented(draw, "aa") + "." for _ in range(80)]
