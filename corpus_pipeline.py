@@ -8,6 +8,8 @@ reads it back for the next.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listsync.llm import exact_dedup, language_id, ngram_join, quality
@@ -17,15 +19,23 @@ from listsync.llm.staging import staged
 NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no text or no letters.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str,
+                         wanted: Collection[str] | None = None) -> DataFrame:
+    """Keep documents in the ``wanted`` languages, by default all that the labels
+    teach. By default only documents without text or without letters are dropped:
+    any other is in one of the languages learnt, whatever its score.
+
     Where no document is labelled with its language, none is learnt, and every
-    document with a letter stays."""
+    document with a letter stays. A wanted language without labels is an error.
+    """
     model = language_id.train(docs)
+    if missing := set(wanted or ()) - model.keys():
+        raise ValueError(f"no labelled documents in: {', '.join(sorted(missing))}")
     if not model:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model, into="_language")
-    return found.where(F.col("_language.lang") != language_id.UNDETERMINED).select(*_columns(docs))
+    lang = F.col("_language.lang")
+    return found.where(lang != language_id.UNDETERMINED if wanted is None else lang.isin(*wanted)).select(*_columns(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,9 +73,11 @@ def _columns(docs: DataFrame) -> list[str]:
     return [f"`{c.replace('`', '``')}`" for c in docs.columns]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``data_dir``."""
+def run(spark: SparkSession, data_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``data_dir``. ``languages`` are those
+    to keep, by default all; see :func:`keep_known_languages`."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, data_dir), "pipeline-" + name.replace(" ", "-"))
+        options = {"wanted": languages} if stage is keep_known_languages else {}
+        docs = staged(stage(spark, docs, data_dir, **options), "pipeline-" + name.replace(" ", "-"))
     return docs

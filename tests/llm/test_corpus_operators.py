@@ -247,6 +247,17 @@ def test_documents_stay_where_no_language_is_labelled(docs, spark):
     assert Counter(r.text for r in left.collect()) == Counter(with_letters)
 
 
+def test_wanted_languages_decide_what_stays(spark):
+    draw = random.Random(7)
+    rows = [(invented(draw, x), x) for x in SOUNDS for _ in range(30)]
+    mixed = spark.createDataFrame([*rows, (invented(draw, "aa"), None), (invented(draw, "bb"), None), ("12", None)],
+                                  "text string, lang string")
+    stays = {wanted: corpus_pipeline.keep_known_languages(spark, mixed, "", wanted).count() for wanted in [None, ("aa",)]}
+    assert stays == {None: 62, ("aa",): 31}
+    with pytest.raises(ValueError, match="cc"):
+        corpus_pipeline.keep_known_languages(spark, mixed, "", ["aa", "cc"])
+
+
 def test_word_probability_sums_over_all_segmentations():
     pieces = ["a", "ab", "b", "ba", "bab"]
     probs = np.array([0.3, 0.2, 0.1, 0.25, 0.15, language_id.UNKNOWN, 0])
