@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listsync.llm import bpe, exact_dedup, language_id, ngram_join, packing, quality, sharding, top_k, url_filter, warc
+from listsync.llm import (bpe, chat_format, exact_dedup, language_id, ngram_join, packing, periodic_runs, quality,
+                          resampling, sharding, top_k, url_filter, warc)
 from listsync.llm.staging import attach_groups, staged
 from listsync.workspace import new_run_dir
 
@@ -16,6 +17,7 @@ SHARDS = 16
 SEQUENCE_TOKENS = 2048
 QUALITY_FOLDS, LANGUAGE_FOLDS = 5, 4
 GOOD_QUALITY = 0.3
+DRAWN_PERCENT = 25
 # Sections and parts of sites that are always allowed or blocked.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
@@ -136,3 +138,38 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
                              first, ["digest"], "captures")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return full.select(*columns).unionByName(revisits.select(*columns))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format chats of plain text (a row for each turn), then state what can be
+    read back: the turns, and the text that a model learns from."""
+    chats = chat_format.format_chats(turns.select("conv_id", "turn", "role", chat_format.text_parts("text").alias("parts")))
+    formatted = F.col("formatted")
+    read = chats.select("conv_id", F.length(formatted).cast("bigint").alias("formatted_chars"),
+                        chat_format.read_messages(formatted).alias("turns"),
+                        chat_format.learnt_text(formatted, F.col("loss_spans")).alias("learnt"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("bigint").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents so that they resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), DRAWN_PERCENT)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Find the periodic runs of every document: how many, the one with the most
+    repeats, and digests of all runs and of the text with each run collapsed."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*")
+    # The quotient is exact enough to tell any two runs of a text apart.
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"),
+        r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), most.alias("most"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "most.start", "most.length", "most.period",
+             F.expr("1000 * most.length div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
