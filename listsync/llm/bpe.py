@@ -25,6 +25,7 @@ from listsync.llm.memory import Memory, kept_in_worker
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 CACHED = 500_000
+DECODED = 1000  # texts decoded at once
 # White space to Python, ordinary characters to the vocabulary file.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Letters before this one stay as they are when Unicode text is normalised, so
@@ -45,7 +46,9 @@ class Words(Memory):
     def __init__(self, ids: dict[str, int], end: str, merges: list[tuple[str, str]]):
         super().__init__(CACHED)
         self.ids, self.end = ids, end
-        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        self.ranks = [{} for _ in range(max(ids.values()) + 1)]
+        for rank, (a, b) in enumerate(merges):
+            self.ranks[ids[a]][ids[b]] = rank
         self.merged = [ids[a + b] for a, b in merges]
 
     def make(self, word: str) -> bytes:
@@ -82,7 +85,7 @@ class Encoder(Memory):
 
     def encode(self, text: str) -> bytes:
         runs = regex.split(r"[\t-\r\x85\p{Z}]+", text) if any(c in text for c in SEPARATORS) else text.split()
-        return b"".join(map(self.__getitem__, runs))
+        return b"".join(map(self.__getitem__, filter(None, runs)))
 
 
 @kept_in_worker
@@ -91,40 +94,34 @@ def encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-def merge_symbols(ids: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+def merge_symbols(ids: list[int], ranks: list[dict[int, int]], merged: list[int]) -> list[int]:
     """Apply merges, the lowest rank first and the leftmost first among equals.
-    ``ranks`` has the rank of a pair of ids (the first in the upper 32 bits),
-    ``merged`` what each rank makes of it."""
-    size, find = len(ids), ranks.get
+    ``ranks`` has, for each symbol, the ranks of its merges by right neighbour,
+    ``merged`` what each rank makes of its pair."""
+    size = len(ids)
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    # What each symbol and its right neighbour become; -1 if they don't merge.
-    makes = [-1] * size
+    # The rank of each symbol and its right neighbour; -1 if they don't merge.
+    waiting = [ranks[a].get(b, -1) for a, b in zip(ids, ids[1:])]
+    waiting.append(-1)
     # A queue entry is rank * size + position of the left symbol.
-    queue = []
-    for i in range(size - 1):
-        if (rank := find(ids[i] << 32 | ids[i + 1])) is not None:
-            makes[i] = merged[rank]
-            queue.append(rank * size + i)
+    queue = [rank * size + i for i, rank in enumerate(waiting) if rank >= 0]
     heapify(queue)
     while queue:
-        entry = heappop(queue)
-        new, i = merged[entry // size], entry % size
-        if makes[i] != new:
+        rank, i = divmod(heappop(queue), size)
+        if waiting[i] != rank:
             continue  # one of the two symbols has changed since
         right = after[i]
-        ids[i], ids[right] = new, -1
-        makes[i] = makes[right] = -1
+        ids[i] = new = merged[rank]
+        ids[right] = waiting[i] = waiting[right] = -1
         after[i] = follower = after[right]
         if follower < size:
             before[follower] = i
-            if (rank := find(new << 32 | ids[follower])) is not None:
-                makes[i] = merged[rank]
+            waiting[i] = rank = ranks[new].get(ids[follower], -1)
+            if rank >= 0:
                 heappush(queue, rank * size + i)
         if (left := before[i]) >= 0:
-            if (rank := find(ids[left] << 32 | new)) is None:
-                makes[left] = -1
-            else:
-                makes[left] = merged[rank]
+            waiting[left] = rank = ranks[ids[left]].get(new, -1)
+            if rank >= 0:
                 heappush(queue, rank * size + left)
     return [x for x in ids if x >= 0]
 
@@ -159,9 +156,12 @@ def decoded(ids: Column, spark_context, vocabulary_path: str | None = None) -> C
     def text(tokens: pa.Array) -> pa.Array:
         if not tables:
             tables.append(pa.array(shared.value, pa.string()))
-        spelled = [pc.binary_join(pa.ListArray.from_arrays(
-            pa.array(np.array([0, len(one)]), pa.int32()), tables[0].take(one.values)), " ")[0].as_py()
-            if one.is_valid else None for one in tokens]
-        return pa.array(spelled, pa.string())
+        spelled = []
+        for i in range(0, len(tokens), DECODED):
+            some = tokens[i:i + DECODED]
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(some), 0).to_pylist()])
+            spelled.append(pc.binary_join(pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), tables[0].take(some.flatten()), mask=some.is_null()), " "))
+        return pa.concat_arrays(spelled) if spelled else pa.array([], pa.string())
 
     return text(ids)

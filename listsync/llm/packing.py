@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer as SlowTokenizer
 
 from listsync.llm.memory import Memory, kept_in_worker
 from listsync.llm.staging import staged
@@ -52,9 +53,14 @@ class Tokenizer(Memory):
         ranks = {bytes(map(byte_of.__getitem__, s)): i for s, i in file["model"]["vocab"].items() if s not in special}
         pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
         self.library = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+        self.vocabulary = vocabulary
 
     def make(self, text: str) -> bytes:
-        return array("I", self.library.encode(text, allowed_special="all")).tobytes()
+        try:
+            ids = self.library.encode(text, allowed_special="all")
+        except ValueError:  # the pattern can't match very long white space; the slower library can
+            ids = SlowTokenizer.from_str(self.vocabulary).encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if self.RUNS.search(text):
@@ -123,9 +129,10 @@ def sweep(sizes: np.ndarray, is_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's part of a round: repeats the sweep over its own range for as
     long as shrunken gaps still find a piece there."""
-    table = pa.Table.from_batches(list(batches))
-    if not len(table):
+    found = [batch for batch in batches if len(batch)]
+    if not found:
         return
+    table = pa.Table.from_batches(found)
     item, length, sequence, gap = (table[c].to_numpy() for c in ("piece_id", "length", "sequence_id", "gap"))
     pieces, gaps = np.flatnonzero(item >= 0), np.flatnonzero(item < 0)
     gap = gap.copy()

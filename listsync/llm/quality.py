@@ -10,12 +10,15 @@ neighbours vote, weighted by similarity.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from listsync.llm.staging import staged
+
 TERMS = 2048
 SHAPES = 512
 REPEATS = 8
@@ -84,22 +87,54 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
-def fit_space(terms: list[np.ndarray], labels: np.ndarray, dimensions: int, fitted_on: int = 4000) -> Space:
-    """Inverse-document-frequency weights and the leading right singular
-    vectors of the first ``fitted_on`` weighted rows; labels stay with all.
-    ``terms`` has the counts of each text; only a block is unpacked at a time."""
-    blocks = [slice(i, i + BLOCK) for i in range(0, len(terms), BLOCK)]
-    present = sum((np.stack(terms[b]) > 0).sum(axis=0) for b in blocks)
-    weights = np.log((1 + len(terms)) / (1 + present)).astype(np.float32) + np.float32(0.1)
-    gram = np.zeros((WIDTH, WIDTH), np.float32)
-    for b in blocks[:-(-fitted_on // BLOCK)]:
-        rows = _weighted(np.stack(terms[b]).astype(np.float32), weights)
-        gram += rows.T @ rows
-    _, vectors = np.linalg.eigh(gram)
-    axes = np.ascontiguousarray(vectors[:, ::-1][:, :dimensions], np.float32)
-    space = Space(weights, axes, np.zeros((0, dimensions), np.float32), labels.astype(np.float32))
-    space.vectors = np.concatenate([space.project(np.stack(terms[b]).astype(np.float32)) for b in blocks])
-    return space
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The term counts in batches of a sample, a block of texts at a time."""
+    for batch in batches:
+        for i in range(0, len(batch), BLOCK):
+            block = batch["terms"][i:i + BLOCK]
+            yield np.stack([np.frombuffer(x.as_buffer(), np.float16) for x in block]).astype(np.float32)
+
+
+def fit_space(sample: DataFrame, dimensions: int, fitted_on: int = 4000) -> Space | None:
+    """A space with all texts of ``sample`` (``terms`` and ``label``) in it; None
+    without any.
+
+    Terms are weighted by inverse document frequency. The axes are the leading right
+    singular vectors of the weighted rows of ``fitted_on`` texts, chosen by a hash
+    of their terms and decomposed in one task. The driver only gets one number for
+    each term and block of texts, one for each term and axis, and ``dimensions``
+    numbers for each text."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _rows(batches):
+            present = (rows > 0).sum(axis=0).astype(np.int32)
+            yield pa.record_batch({"texts": pa.array([len(rows)], pa.int32()), "present": pa.array([present.tobytes()])})
+
+    tallies = sample.select("terms").mapInArrow(tally, "texts int, present binary").collect()
+    if not tallies:
+        return None
+    present = sum(np.frombuffer(row["present"], np.int32) for row in tallies)
+    weights = np.log((1 + sum(row["texts"] for row in tallies)) / (1 + present)).astype(np.float32) + np.float32(0.1)
+
+    def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((WIDTH, WIDTH), np.float32)
+        for rows in _rows(batches):
+            rows = _weighted(rows, weights)
+            gram += rows.T @ rows
+        leading = np.linalg.eigh(gram)[1][:, ::-1][:, :dimensions]
+        yield pa.record_batch({"axes": pa.array([np.ascontiguousarray(leading, np.float32).tobytes()])})
+
+    chosen = sample.select("terms").orderBy(F.xxhash64("terms"), "terms").limit(fitted_on).coalesce(1)
+    axes = np.frombuffer(chosen.mapInArrow(decompose, "axes binary").first()["axes"], np.float32).reshape(WIDTH, -1)
+    space = Space(weights, axes, np.zeros((0, dimensions), np.float32), np.zeros(0, np.float32))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = [vector.tobytes() for rows in _rows([batch]) for vector in space.project(rows)]
+            yield pa.record_batch({"vector": pa.array(vectors, pa.binary()), "label": batch["label"]})
+
+    placed = sample.mapInArrow(place, "vector binary, label float").toArrow()
+    vectors = np.frombuffer(b"".join(placed["vector"].to_pylist()), np.float32).reshape(-1, dimensions)
+    return Space(weights, axes, vectors, placed["label"].to_numpy().astype(np.float32))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -119,13 +154,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             terms = [term_counts(t.as_py()).astype(np.float16).tobytes() for t in batch["text"]]
             yield pa.record_batch({"terms": pa.array(terms, pa.binary()), "label": batch["label"]})
 
-    sample = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_labelled"))
-              .select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), "label").distinct()
-              .mapInArrow(count, "terms binary, label float").toArrow())
-    if not len(sample):
-        return None
-    return fit_space([np.frombuffer(x.as_buffer(), np.float16) for x in sample["terms"]], sample["label"].to_numpy(),
-                     dimensions)
+    # Only the text is taken from the documents, whatever else they hold.
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sample = (texts.join(F.broadcast(chosen), F.col("_id") == F.col("_labelled")).select("text", "label").distinct()
+              .mapInArrow(count, "terms binary, label float"))
+    return fit_space(staged(sample, "quality-sample"), dimensions)
 
 
 def score(docs: DataFrame, space: Space | None, text_col: str = "text", neighbours: int = 15,
