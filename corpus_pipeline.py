@@ -33,15 +33,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str,
         raise ValueError(f"no labelled documents in: {', '.join(sorted(missing))}")
     if not model:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model, into="_language")
-    lang = F.col("_language.lang")
+    into = _unused(docs, "language")
+    found, lang = language_id.identify(docs, model, into=into), F.col(f"{into}.lang")
     return found.where(lang != language_id.UNDETERMINED if wanted is None else lang.isin(*wanted)).select(*_columns(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that resemble those labelled as poor."""
     space = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.score(docs, space, into="_quality").where(F.col("_quality") >= GOOD_QUALITY).select(*_columns(docs))
+    into = _unused(docs, "quality")
+    return quality.score(docs, space, into=into).where(F.col(into) >= GOOD_QUALITY).select(*_columns(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,6 +70,14 @@ STAGES = [
 ]
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _columns(docs: DataFrame) -> list[str]:
     return [f"`{c.replace('`', '``')}`" for c in docs.columns]
 
