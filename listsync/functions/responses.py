@@ -21,10 +21,17 @@ def json_body(body) -> Column:
     return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
+ERROR_BODY = "array<struct<error:struct<message:string>>>"
+
+
 def error_message(body) -> Column:
     """The error text of a failed response: the value at ``error.message`` of
     a JSON body when it is present and not null (as text), else the raw body,
     verbatim, which may be broken JSON, plain text, HTML or blank; null for a
-    null body."""
+    null body. A body that repeats a key is still JSON."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.try_variant_get(json_body(b), "$.error.message", "string"), b)
+    # Two arrays, with and without another element: text after the JSON value
+    # breaks them or changes their sizes.
+    parsed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), ERROR_BODY, {"allowSingleQuotes": "false"})
+    whole = (F.size(parsed) == 1) & (F.json_array_length(F.concat(F.lit("["), b, F.lit(",{}]"))) == 2)
+    return F.coalesce(F.when(whole, F.get(parsed, F.lit(0))["error"]["message"]), b)

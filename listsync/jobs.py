@@ -478,9 +478,10 @@ def deliver_receivers(spark, data_dir, config=SHOP_SETTINGS, transport_factory=D
     """Send the planned requests through the transport (a dry run unless
     another is given) and return the written log."""
     group = config.require_group()
-    reqs = X.planned_requests(_shop(spark, data_dir), _target(spark, data_dir), config)
-    return D.deliver_in_rounds(reqs, group, transport_factory, config.senders,
-                               new_run_dir(spark, "delivery_log") + "/log")
+    path = new_run_dir(spark, "delivery_log")
+    reqs = D.stage_requests(X.planned_requests(_shop(spark, data_dir), _target(spark, data_dir), config),
+                            f"{path}/requests")
+    return D.deliver_in_rounds(reqs, group, transport_factory, config.senders, f"{path}/log")
 
 
 def resume_delivery(spark, data_dir, config=SHOP_SETTINGS, transport_factory=D.DryRunTransport):

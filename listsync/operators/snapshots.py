@@ -12,18 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from listsync import schemas
 from listsync.functions.responses import is_success, json_body
-from listsync.operators.sync import TARGET_COLUMNS
+from listsync.operators.sync import TARGET_COLUMNS, with_orders
 
 KEY = ["group_id", "email"]
 
 
-def with_orders(target: DataFrame) -> DataFrame:
-    """The target's declared columns, with null orders where it has none."""
-    if "orders" not in target.columns:
-        target = target.withColumn("orders", F.lit(None).cast(schemas.ORDER_ITEMS))
-    return target.select(*TARGET_COLUMNS)
-
-
 def _comparable(record: str) -> Column:
     """A record as values that can be compared: attributes in any order."""
     return F.struct(*[F.array_sort(F.map_entries(f"{record}.{c}")) if c == "attributes" else F.col(f"{record}.{c}")

@@ -27,6 +27,13 @@ def other_groups(target: DataFrame, group_id: str) -> DataFrame:
     return target.where(~F.col("group_id").eqNullSafe(F.lit(group_id)))
 
 
+def with_orders(target: DataFrame) -> DataFrame:
+    """The target's declared columns, with null orders where it has none."""
+    if "orders" not in target.columns:
+        target = target.withColumn("orders", F.lit(None).cast(schemas.ORDER_ITEMS))
+    return target.select(*TARGET_COLUMNS)
+
+
 def upsert_plan(receivers: DataFrame, target: DataFrame, group_id: str,
                 carry: list = ()) -> DataFrame:
     """Label each de-duplicated receiver 'update' when its e-mail (verbatim)
@@ -44,13 +51,11 @@ def merge_receivers(target: DataFrame, receivers: DataFrame, group_id: str) -> D
     """The target after upserting ``receivers`` (one record per e-mail) into
     ``group_id``: a record replaces the group's row with its e-mail entirely,
     keeping only its receiver_id; new e-mails get a null receiver_id; rows of
-    other groups and group rows without a record are unchanged, with null
-    orders. Nothing is deleted."""
-    if "orders" not in target.columns:
-        target = target.withColumn("orders", F.lit(None).cast(schemas.ORDER_ITEMS))
-    others = other_groups(target, group_id).select(
-        *[F.col(c) for c in TARGET_COLUMNS if c != "orders"],
-        F.lit(None).cast(schemas.ORDER_ITEMS).alias("orders"))
+    other groups and group rows without a record are unchanged, order lists that
+    an earlier export wrote included. Nothing is deleted. The working column
+    ``written`` marks the rows that come from ``receivers``."""
+    target = with_orders(target)
+    others = other_groups(target, group_id).withColumn("written", F.lit(False))
     rows = group_rows(target, group_id).select(
         "email", *[F.col(c).alias(f"t_{c}") for c in TARGET_COLUMNS if c not in ("email", "group_id")])
     src = receivers.select("email", *[F.col(c).alias(f"s_{c}") for c in schemas.RECORD_FIELDS],
@@ -65,11 +70,9 @@ def merge_receivers(target: DataFrame, receivers: DataFrame, group_id: str) -> D
             out.append(F.lit(group_id).alias(c))
         elif c == "email":
             out.append(F.col("email"))
-        elif c == "orders":
-            out.append(F.when(written, F.col("s_orders")).alias(c))
         else:
             out.append(F.when(written, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
-    return others.unionByName(j.select(*out))
+    return others.unionByName(j.select(*out, written.alias("written")))
 
 
 def write_snapshot(df: DataFrame, path: str, reads_from: list[str] = (),
@@ -124,8 +127,8 @@ def buyer_activation_changes(receivers: DataFrame, target: DataFrame, group_id:
 
 def merged_group_sizes(merged: DataFrame, group_id: str) -> DataFrame:
     """Per group of a merged target: its rows, the e-mails new to it (null
-    receiver_id) and the rows the export wrote (non-null orders)."""
+    receiver_id) and the rows the export wrote."""
     return merged.groupBy("group_id").agg(
         F.count("*").alias("receivers"),
         F.count_if(F.col("receiver_id").isNull() & (F.col("group_id") == group_id)).alias("added"),
-        F.count_if(F.col("orders").isNotNull()).alias("written"))
+        F.count_if("written").alias("written"))

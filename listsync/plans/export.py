@@ -10,7 +10,8 @@ from listsync.config import ExportConfig
 from listsync.functions.payload import receiver_payload
 from listsync.operators.buyers import buyer_receivers
 from listsync.operators.delivery import (Transport, classify_responses, deliver_in_rounds,
-                                         export_summary, pending_requests, request_plan)
+                                         export_summary, pending_requests, request_plan,
+                                         stage_requests)
 from listsync.operators.feeds import latest_per_email, union_feeds
 from listsync.operators.ranking import assign_batches
 from listsync.operators.filters import confirmed_subscribers
@@ -76,7 +77,7 @@ def export_receivers_rest(spark: SparkSession, shop_location: str, target: DataF
     requests, failures and outcome."""
     group = config.require_group()
     shop = ShopTables(spark, shop_location)
-    requests = planned_requests(shop, target, config)
+    requests = stage_requests(planned_requests(shop, target, config), f"{log_path}-requests")
     return export_summary(deliver_in_rounds(requests, group, transport_factory, senders, log_path), group)
 
 
@@ -86,9 +87,9 @@ def resume_delivery(shop: ShopTables, target: DataFrame, logged: DataFrame, log_
     response in ``logged``, log them to ``log_path`` and return them."""
     group = config.require_group()
     pending = pending_requests(request_plan(receivers(shop, config), target, group), logged, group)
-    deliver_in_rounds(assign_batches(pending, config.batch_size, config.buckets), group, transport_factory, senders,
-                      log_path)
-    return shop.spark.read.parquet(f"{log_path}-requests").select("email", "action", "method", "path", "attempts")
+    requests = stage_requests(assign_batches(pending, config.batch_size, config.buckets), f"{log_path}-requests")
+    deliver_in_rounds(requests, group, transport_factory, senders, log_path)
+    return requests.select("email", "action", "method", "path", "attempts")
 
 
 def responses(spark: SparkSession, log_path: str) -> DataFrame:

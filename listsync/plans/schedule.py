@@ -11,7 +11,6 @@ from listsync.config import ExportConfig
 from listsync.operators.sync import merge_receivers, write_snapshot
 from listsync.plans.export import receivers
 from listsync.sources.shop import ShopTables
-from listsync.sources.target import read_snapshot
 
 
 class ShopBefore(ShopTables):
@@ -36,17 +35,17 @@ def scheduled_exports(shop: ShopTables, target: DataFrame, target_path: str, out
     before wrote, and report every group of every new snapshot.
 
     An export deletes nothing, so a group's new receivers are the difference
-    of its sizes; the rows that a run wrote are those with orders."""
+    of its sizes."""
     group, reports = config.require_group(), []
     before = target.groupBy("group_id").agg(F.count("*").alias("had"))
     for date in sorted(dates):
         path = f"{out_dir}/{date:%Y-%m-%d}"
         write_snapshot(merge_receivers(target, receivers(ShopBefore(shop, date), config), group), path,
-                       reads_from=[target_path])
-        target, target_path = read_snapshot(shop.spark, path), path
+                       [target_path], ["written"])
+        target, target_path = shop.spark.read.parquet(path), path
         sizes = target.groupBy("group_id").agg(
-            F.count("*").alias("receivers"), F.count("orders").alias("written"), F.count("receiver_id").alias("with_id"),
-            F.sum(F.when(F.col("orders").isNotNull(), F.size("orders")).otherwise(0)).alias("order_items"))
+            F.count("*").alias("receivers"), F.count_if("written").alias("written"), F.count("receiver_id").alias("with_id"),
+            F.sum(F.coalesce(F.size("orders"), F.lit(0))).alias("order_items"))
         added = F.col("receivers") - F.coalesce("had", F.lit(0))
         reports.append(sizes.join(before, "group_id", "left").select(
             F.lit(date).alias("run_date"), "group_id", "receivers", added.alias("added"),

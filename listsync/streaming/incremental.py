@@ -16,13 +16,13 @@ snapshot of the group's rows, recorded in the snapshot commit table. The
 group is thus rewritten once per run, not once per micro-batch, and other
 groups, which the sync never changes, are not rewritten at all.
 
-The snapshot keeps the winning record's customer id as a working column, so a
-record only replaces one written earlier by the sync when it wins by the
-same precedence as a one-shot export (later registration, then greater
-customer id). Picking the greatest record is associative, so a late row with
+The snapshot marks the records that the sync wrote and keeps their customer ids
+as working columns, so a record only replaces one written earlier by the sync
+when it wins by the same precedence as a one-shot export (later registration,
+then greater customer id). Picking the greatest record is associative, so a late row with
 an older subscription time never replaces a newer record and the final state
 does not depend on how rows were split into batches or runs. Rows of the
-original target are replaced by any record.
+original target are replaced by any record, also where an export wrote them.
 """
 
 from __future__ import annotations
@@ -36,18 +36,18 @@ from listsync.operators.feeds import latest_per_email
 from listsync.operators.filters import confirmed_subscribers
 from listsync.operators.subscribers import (attach_history, subscriber_order_history,
                                             subscriber_receivers_without_history)
-from listsync.operators.sync import TARGET_COLUMNS, group_rows, other_groups
+from listsync.operators.sync import TARGET_COLUMNS, group_rows, other_groups, with_orders
 from listsync.sources.shop import ShopTables
 from listsync.streaming.commits import add_commit, is_committed, latest_commit, read_commits
 
-STATE_SCHEMA = T.StructType(schemas.TARGET_SNAPSHOT.fields + [T.StructField("customer_id", T.LongType(), True)])
+STATE_SCHEMA = T.StructType(schemas.TARGET_SNAPSHOT.fields + [
+    T.StructField("customer_id", T.LongType(), True), T.StructField("synced", T.BooleanType(), True)])
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
 
 
 def initial_state(target: DataFrame) -> DataFrame:
-    t = target if "orders" in target.columns else target.withColumn(
-        "orders", F.lit(None).cast(schemas.ORDER_ITEMS))
-    return t.select(*TARGET_COLUMNS, F.lit(None).cast("bigint").alias("customer_id"))
+    """The target with the working columns of a snapshot."""
+    return with_orders(target).select("*", F.lit(None).cast("bigint").alias("customer_id"), F.lit(False).alias("synced"))
 
 
 def _rank(prefix: str) -> F.Column:
@@ -63,10 +63,10 @@ def upsert_group(state: DataFrame, records: DataFrame, group_id: str) -> DataFra
         "email", *[F.col(c).alias(f"t_{c}") for c in STATE_COLUMNS if c not in ("email", "group_id")])
     src = records.select("email", "customer_id", *schemas.RECORD_FIELDS).select(
         "email", *[F.col(c).alias(f"s_{c}") for c in ["customer_id"] + schemas.RECORD_FIELDS],
-        F.lit(True).alias("_from_source"))
+        F.lit(True).alias("s_synced"))
     j = rows.join(src, "email", "full_outer")
-    written_before = F.col("t_orders").isNotNull()
-    take = F.col("_from_source").isNotNull() & (~written_before | (_rank("s_") > _rank("t_")))
+    synced_before = F.coalesce("t_synced", F.lit(False))
+    take = F.col("s_synced").isNotNull() & (~synced_before | (_rank("s_") > _rank("t_")))
     out = []
     for c in STATE_COLUMNS:
         if c == "receiver_id":

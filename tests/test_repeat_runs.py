@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from listsync import jobs
 from listsync.functions.responses import error_message
 from listsync.functions.text import is_blank
-from listsync.operators.delivery import recovery_after_failure
+from listsync.operators.delivery import (DryRunTransport, deliver_in_rounds, recovery_after_failure, rounds_of,
+                                         stage_requests)
 
 SHOP = ["shop_customers", "shop_addresses", "shop_countries", "shop_orders", "shop_order_lines", "shop_subscribers"]
 
@@ -67,7 +68,8 @@ def test_no_buyer_is_exported_when_the_feed_is_off(spark, root, job):
 
 def test_messages_come_only_from_whole_json(spark):
     # Made-up response bodies.
-    bodies = {'{"error":{"message":"x"}}': "x", '{"error":{"message":"x"}} tail': None, "{'error':{'message':'x'}}": None,
+    bodies = {'{"error":{"message":"x"}}': "x", '{"error":{"message":"x"},"a":1,"a":2}': "x", '{"error":{"message":"x"}}]': None,
+              '{"error":{"message":"x"}},{}': None, '{"error":{"message":"x"}} tail': None, "{'error':{'message':'x'}}": None,
               '{"error":{"message":null}}': None, "42": None, "": None, '{"error":': None}
     rows = spark.createDataFrame([(b,) for b in [*bodies, None]], "body string")
     got = {r.body: r.m for r in rows.select("body", error_message("body").alias("m")).collect()}
@@ -86,3 +88,41 @@ def test_recovery_at_the_same_instant_counts(spark):
     log = spark.createDataFrame(rows, "request_id bigint, ts timestamp_ntz, group_id string, email string, http_status int")
     got = {r.email: (r.failed, r.first_failed_at, r.recovered_at) for r in recovery_after_failure(log).collect()}
     assert got == {"a@x.example": (1, at, at), "b@x.example": (1, at, None)}
+
+
+def continued(spark, folders, snapshot):
+    """The tables of ``folders`` with another target list."""
+    path = tempfile.mkdtemp(prefix="listsync-continued-")
+    for name in SHOP:
+        spark.read.parquet(f"{folders}/{name}.parquet").write.parquet(f"{path}/{name}.parquet")
+    snapshot.write.parquet(f"{path}/target_receivers.parquet")
+    return path
+
+
+def test_exporting_two_groups_keeps_the_order_lists_of_both(spark, folders):
+    first = jobs.export_receivers(spark, folders)
+    both = jobs.export_receivers(spark, continued(spark, folders, first), jobs.SHOP_SETTINGS.with_(group_id="0100218"))
+    lists = lambda df: {r.email: r.orders for r in df.where("group_id = '4100217'").collect()}
+    assert lists(both) == lists(first) and any(lists(both).values())
+    assert both.where("group_id = '0100218' and orders is not null").count() > 0
+
+
+def test_synced_subscribers_replace_buyers_of_an_earlier_export(spark, folders):
+    buyers = jobs.export_receivers(spark, folders, jobs.SHOP_SETTINGS.with_(include_subscribers=False))
+    later = continued(spark, folders, buyers)
+    assert same_rows(jobs.incremental_sync(spark, later), jobs.export_subscribers(spark, later),
+                     "group_id", "email", "receiver_id", "registered", "active", "orders")
+
+
+def test_a_round_reads_only_its_own_requests(spark):
+    rows = [(f"{i}@x.example", "POST", "/p", "{}", i % 4, i // 40) for i in range(400)]
+    path = tempfile.mkdtemp(prefix="listsync-rounds-")
+    staged = stage_requests(spark.createDataFrame(rows, "email string, method string, path string, payload string, bucket int, batch int"),
+                            f"{path}/requests", round_batches=2)
+    assert rounds_of(staged) == [0, 1, 2, 3, 4]
+    plan = staged.where(F.col("round") == 3)._jdf.queryExecution().executedPlan().toString()
+    assert "(round#" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    log = deliver_in_rounds(staged, "g", DryRunTransport, 3, f"{path}/log")
+    assert sorted(r.email for r in log.collect()) == sorted(r[0] for r in rows)
+    nothing = stage_requests(staged.limit(0).drop("round"), f"{path}/no-requests")
+    assert deliver_in_rounds(nothing, "g", DryRunTransport, 3, f"{path}/no-log").count() == 0
