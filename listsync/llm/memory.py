@@ -13,6 +13,14 @@ from pyspark import TaskContext
 _kept: dict[tuple[Callable, Any], list] = {}  # value and the last task that used it
 
 
+def forget_unused() -> None:
+    """Drop all that a worker process keeps and the current task hasn't used."""
+    context = TaskContext.get()
+    task = context.taskAttemptId() if context else None
+    for key in [k for k, (_, user) in _kept.items() if user != task]:
+        del _kept[key]
+
+
 def kept_in_worker(make: Callable[..., Any]) -> Callable[..., Any]:
     """Let a worker process keep what ``make`` returns for its arguments, so that
     it outlives a task. Whenever something new is made, all that the current task
@@ -24,8 +32,7 @@ def kept_in_worker(make: Callable[..., Any]) -> Callable[..., Any]:
         context = TaskContext.get()
         task = context.taskAttemptId() if context else None
         if (make, key) not in _kept:
-            for other in [k for k, (_, user) in _kept.items() if user != task]:
-                del _kept[other]
+            forget_unused()
             _kept[make, key] = [make(*key), task]
         entry = _kept[make, key]
         entry[1] = task

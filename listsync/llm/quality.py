@@ -10,6 +10,7 @@ neighbours vote, weighted by similarity.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from listsync.llm.memory import forget_unused
 from listsync.llm.staging import staged
 
 TERMS = 2048
@@ -92,7 +94,17 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for i in range(0, len(batch), BLOCK):
             block = batch["terms"][i:i + BLOCK]
-            yield np.stack([np.frombuffer(x.as_buffer(), np.float16) for x in block]).astype(np.float32)
+            yield np.stack([np.frombuffer(zlib.decompress(x.as_buffer()), np.float16) for x in block]).astype(np.float32)
+
+
+def leading_vectors(gram: np.ndarray, count: int) -> np.ndarray:
+    """The eigenvectors of the largest eigenvalues, as columns, by repeatedly
+    multiplying a few more directions than asked for: far less memory than a whole
+    decomposition takes."""
+    found = np.random.default_rng(0).standard_normal((len(gram), min(len(gram), count + 16)), np.float32)
+    for _ in range(12):
+        found = np.linalg.qr(gram @ found)[0]
+    return found @ np.linalg.eigh(found.T @ (gram @ found))[1][:, ::-1][:, :count]
 
 
 def fit_space(sample: DataFrame, dimensions: int, fitted_on: int = 4000) -> Space | None:
@@ -116,12 +128,13 @@ def fit_space(sample: DataFrame, dimensions: int, fitted_on: int = 4000) -> Spac
     weights = np.log((1 + sum(row["texts"] for row in tallies)) / (1 + present)).astype(np.float32) + np.float32(0.1)
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_unused()
         gram = np.zeros((WIDTH, WIDTH), np.float32)
         for rows in _rows(batches):
             rows = _weighted(rows, weights)
             gram += rows.T @ rows
-        leading = np.linalg.eigh(gram)[1][:, ::-1][:, :dimensions]
-        yield pa.record_batch({"axes": pa.array([np.ascontiguousarray(leading, np.float32).tobytes()])})
+        axes = np.ascontiguousarray(leading_vectors(gram, dimensions), np.float32)
+        yield pa.record_batch({"axes": pa.array([axes.tobytes()])})
 
     chosen = sample.select("terms").orderBy(F.xxhash64("terms"), "terms").limit(fitted_on).coalesce(1)
     axes = np.frombuffer(chosen.mapInArrow(decompose, "axes binary").first()["axes"], np.float32).reshape(WIDTH, -1)
@@ -151,7 +164,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def count(batches):
         for batch in batches:
-            terms = [term_counts(t.as_py()).astype(np.float16).tobytes() for t in batch["text"]]
+            terms = [zlib.compress(term_counts(t.as_py()).astype(np.float16).tobytes(), 1) for t in batch["text"]]
             yield pa.record_batch({"terms": pa.array(terms, pa.binary()), "label": batch["label"]})
 
     # Only the text is taken from the documents, whatever else they hold.
@@ -171,6 +184,7 @@ def score(docs: DataFrame, space: Space | None, text_col: str = "text", neighbou
 
     @F.arrow_udf("double")
     def voted(texts: pa.Array) -> pa.Array:
+        forget_unused()  # earlier operators may have left much
         model = shared.value
         if model is None:
             return pa.array(np.ones(len(texts)))
