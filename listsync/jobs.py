@@ -10,6 +10,7 @@ below the session's ``spark.checkpoint.dir``. Every job uses
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -22,8 +23,12 @@ from listsync.operators import delivery as D
 from listsync.operators import feeds as U
 from listsync.operators import filters as FL
 from listsync.operators import orders as O
+from listsync.operators import outcomes as OC
+from listsync.operators import pacing as PC
+from listsync.operators import partial_updates as PU
 from listsync.operators import ranking as R
 from listsync.operators import reports as RP
+from listsync.operators import row_changes as RC
 from listsync.operators import snapshots as SN
 from listsync.operators import subscribers as S
 from listsync.operators import sync as SY
@@ -330,6 +335,17 @@ def latest_per_email(spark, data_dir, config=SHOP_SETTINGS):
     return _receivers(_shop(spark, data_dir), config)
 
 
+def export_outcome_by_contact(spark, data_dir, config=SHOP_SETTINGS):
+    """Every subscription and every ordering customer: exported, or the reason why not."""
+    shop = _shop(spark, data_dir)
+    feeds = []
+    if config.include_subscribers:
+        feeds.append(OC.subscriber_contacts(shop.subscribers, config))
+    if config.include_buyers:
+        feeds.append(OC.buyer_contacts(shop.orders, shop.lines, shop.customers, config))
+    return OC.export_outcomes(reduce(DataFrame.unionByName, feeds))
+
+
 def feed_overlap(spark, data_dir, config=SHOP_SETTINGS):
     """E-mails carried by both feeds, where the subscriber record wins."""
     shop = _shop(spark, data_dir)
@@ -411,6 +427,31 @@ def target_snapshot_compaction(spark, data_dir):
     return snapshot.select(*SY.TARGET_COLUMNS, "changed_steps")
 
 
+def target_history(spark, data_dir):
+    """Every version of every receiver's record and the steps it held for,
+    written as a table beside the list."""
+    path = new_run_dir(spark, "target_history") + "/versions"
+    history = SN.target_history(_target(spark, data_dir), TG.read_increments(spark, data_dir))
+    SY.write_snapshot(history, path, [_target_path(data_dir)], ["from_step", "to_step"])
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
+def partial_update_plan(spark, data_dir, config=SHOP_SETTINGS):
+    """What an update of each receiver that the group holds has to carry, down to
+    single attributes and order items."""
+    group = config.require_group()
+    held = SN.fold_increments(SY.group_rows(_target(spark, data_dir), group),
+                              SY.group_rows(TG.read_increments(spark, data_dir), group))
+    return PU.partial_updates(_receivers(_shop(spark, data_dir), config), held)
+
+
+def shop_row_changes(spark, data_dir, earlier_dir):
+    """Every row of the shop that was inserted, changed or deleted since the copy in
+    ``earlier_dir``."""
+    earlier, present = _shop(spark, earlier_dir), _shop(spark, data_dir)
+    return RC.shop_row_changes(*({name: shop.table(name) for name in RC.UNIQUE_IDS} for shop in (earlier, present)))
+
+
 def apply_delivery_log(spark, data_dir):
     """Add the receivers that the service accepted to the target list, so that
     the next export updates them instead of inserting them again."""
@@ -484,6 +525,16 @@ def deliver_receivers(spark, data_dir, config=SHOP_SETTINGS, transport_factory=D
     return D.deliver_in_rounds(reqs, group, transport_factory, config.senders, f"{path}/log")
 
 
+def paced_delivery(spark, data_dir, config=SHOP_SETTINGS, transport_factory=PC.DryRun, clock=PC.RealClock,
+                   per_second=100, attempts=5):
+    """Send the planned requests no faster than the service allows, trying refused
+    ones again, and return one row for each attempt."""
+    path = new_run_dir(spark, "paced_delivery")
+    reqs = D.stage_requests(X.planned_requests(_shop(spark, data_dir), _target(spark, data_dir), config), f"{path}/requests")
+    log = PC.deliver_paced(reqs, transport_factory, f"{path}/log", per_second, attempts, config.senders, clock)
+    return log.select("email", "attempt", "method", "path", "http_status", "sent_ms")
+
+
 def resume_delivery(spark, data_dir, config=SHOP_SETTINGS, transport_factory=D.DryRunTransport):
     """Send the planned requests that have no response in the delivery log, as
     after an export that stopped halfway, and return them."""

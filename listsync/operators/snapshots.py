@@ -23,6 +23,44 @@ def _comparable(record: str) -> Column:
                       for c in schemas.RECORD_FIELDS])
 
 
+def _series(target: DataFrame, increments: DataFrame) -> DataFrame:
+    """What each step wrote for each receiver: the ``record`` with the greatest
+    ``change_id``, whether it ``adds`` the receiver and whether it ``changes`` the
+    record before it. The target's own rows have no step."""
+    record = F.struct(*schemas.RECORD_FIELDS)
+    start = with_orders(target).select(*KEY, F.lit(None).cast("int").alias("step"), record.alias("record"), "receiver_id")
+    written = (increments.groupBy(*KEY, "step").agg(F.max_by(record, "change_id").alias("record"))
+               .withColumn("receiver_id", F.lit(None).cast("bigint")))
+    in_order = Window.partitionBy(*KEY).orderBy(F.col("step").asc_nulls_first())
+    series = (start.unionByName(written)
+              .withColumn("previous", F.lag("record").over(in_order))
+              .withColumn("adds", F.col("step").isNotNull() & (F.row_number().over(in_order) == 1)))
+    changes = F.col("adds") | ~_comparable("record").eqNullSafe(_comparable("previous"))
+    return series.withColumn("changes", changes).drop("previous")
+
+
+def target_history(target: DataFrame, increments: DataFrame) -> DataFrame:
+    """Every version of every receiver, with the steps ``from_step`` to ``to_step``
+    for which the list held it; ``to_step`` is null for the version it still holds.
+
+    The target is the list at step 0, and steps are applied as in
+    :func:`fold_increments`. A record that is written again unchanged begins no
+    version. A receiver's records meet in one task, at most one for each step.
+    """
+    receiver = Window.partitionBy(*KEY)
+    versions = (_series(target, increments).withColumn("receiver_id", F.max("receiver_id").over(receiver))
+                .where(F.col("step").isNull() | F.col("changes")).withColumn("from_step", F.coalesce("step", F.lit(0))))
+    until = F.lead("from_step").over(receiver.orderBy("from_step")) - 1
+    return versions.select("receiver_id", *KEY, *[F.col(f"record.{c}").alias(c) for c in schemas.RECORD_FIELDS],
+                           "from_step", until.alias("to_step"))
+
+
+def list_at_step(history: DataFrame, step: int) -> DataFrame:
+    """The list as it stood after a step."""
+    held = (F.col("from_step") <= step) & (F.col("to_step").isNull() | (F.col("to_step") >= step))
+    return history.where(held).select(*TARGET_COLUMNS)
+
+
 def fold_increments(target: DataFrame, increments: DataFrame) -> DataFrame:
     """The target after all steps of ``increments`` in ascending order.
 
@@ -35,18 +73,9 @@ def fold_increments(target: DataFrame, increments: DataFrame) -> DataFrame:
 
     A receiver's records meet in one task, at most one for each step.
     """
-    record = F.struct(*schemas.RECORD_FIELDS)
-    start = with_orders(target).select(*KEY, F.lit(None).cast("int").alias("step"), record.alias("record"), "receiver_id")
-    written = (increments.groupBy(*KEY, "step").agg(F.max_by(record, "change_id").alias("record"))
-               .withColumn("receiver_id", F.lit(None).cast("bigint")))
-    in_order = Window.partitionBy(*KEY).orderBy(F.col("step").asc_nulls_first())
-    series = (start.unionByName(written)
-              .withColumn("previous", F.lag("record").over(in_order))
-              .withColumn("adds", F.col("step").isNotNull() & (F.row_number().over(in_order) == 1)))
-    changes = F.col("adds") | ~_comparable("record").eqNullSafe(_comparable("previous"))
-    step = F.col("step")
+    step, changes = F.col("step"), F.col("changes")
     # Both lists hold no nulls, so rows of the target itself are in neither.
-    return (series.groupBy(*KEY).agg(
+    return (_series(target, increments).groupBy(*KEY).agg(
         F.max("receiver_id").alias("receiver_id"),
         F.max_by("record", F.struct(step.isNotNull(), step)).alias("record"),
         F.min(F.when(F.col("adds"), step)).alias("added_step"),
