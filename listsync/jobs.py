@@ -38,7 +38,9 @@ from listsync.sources import shop as SRC
 from listsync.sources import target as TG
 from listsync.streaming import buyer_feed as BF
 from listsync.streaming import delivery_outcome as DS
+from listsync.streaming import delivery_runs as DR
 from listsync.streaming import incremental as INC
+from listsync.streaming import subscriber_histories as SH
 from listsync.workspace import new_run_dir
 
 # Settings of the shop these jobs run for: its mailing-list group, store
@@ -604,3 +606,20 @@ def order_stream_buyer_sync(spark, data_dir, config=SHOP_SETTINGS, state_dir=Non
     shop = _shop(spark, data_dir)
     return BF.order_stream_buyer_sync(spark, f"{data_dir}/shop_orders*.parquet", shop.lines, shop.customers,
                                       state_dir or new_run_dir(spark, "buyer_sync"), config)
+
+
+def order_stream_subscriber_sync(spark, data_dir, config=SHOP_SETTINGS, state_dir=None):
+    """Stream the orders and their lines into the subscribers' histories, and
+    return the written target (buyer feed off); resumes from ``state_dir`` when given."""
+    path = new_run_dir(spark, "subscriber_sync")
+    target = SH.order_stream_subscriber_sync(
+        spark, f"{data_dir}/shop_orders*.parquet", f"{data_dir}/shop_order_lines*.parquet", _shop(spark, data_dir),
+        _target(spark, data_dir), state_dir or f"{path}/state", config.with_(include_buyers=False))
+    SY.write_snapshot(target, f"{path}/target", [_target_path(data_dir)])
+    return TG.read_snapshot(spark, f"{path}/target")
+
+
+def delivery_runs(spark, data_dir, state_dir=None):
+    """Stream the delivery log into the export runs that wrote it: span, size and
+    outcome of each; resumes from ``state_dir`` when given."""
+    return DR.delivery_runs(spark, f"{data_dir}/delivery_log*.parquet", state_dir or new_run_dir(spark, "delivery_runs"))

@@ -37,11 +37,20 @@ def subscriber_order_history(orders: DataFrame, lines: DataFrame, confirmed: Dat
     """Per subscribing customer (id not 0 or null), every line of every order,
     any status, as order items sorted by purchase time, order id, product id,
     price, quantity and product name, ascending with nulls last."""
-    ids = confirmed.where(_member()).select("customer_id")
-    o = (orders.where(_member()).select("order_id", "customer_id", "purchased_at")
-         .join(ids, "customer_id", "left_semi"))
     l = lines.select("order_id", "product_id", "product_name", "price", "quantity")
-    j = o.join(l, "order_id", "inner")
+    return collect_history(subscribing_orders(orders, confirmed).join(l, "order_id", "inner"), currency, store)
+
+
+def subscribing_orders(orders: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """The orders of customers (id not 0 or null) with a confirmed subscription."""
+    ids = confirmed.where(_member()).select("customer_id")
+    return (orders.where(_member()).select("order_id", "customer_id", "purchased_at")
+            .join(ids, "customer_id", "left_semi"))
+
+
+def collect_history(order_lines: DataFrame, currency: str, store: str) -> DataFrame:
+    """Per customer, all given orders with their lines as a sorted list of order
+    items. Also works on a stream."""
     # Only the sort key is collected: it holds every value an item needs, so
     # the partial lists carry each field once and no constant text; items are
     # shaped after sorting.
@@ -51,7 +60,7 @@ def subscriber_order_history(orders: DataFrame, lines: DataFrame, confirmed: Dat
         e["v1"].alias("order_id"), e["v2"].alias("product_id"), latin1(e["v5"]).alias("product"),
         e["v3"].alias("price"), F.lit(currency).alias("currency"), e["v4"].alias("amount"),
         F.lit(store).alias("source"))
-    return j.groupBy("customer_id").agg(F.transform(entries, item).alias("orders"))
+    return order_lines.groupBy("customer_id").agg(F.transform(entries, item).alias("orders"))
 
 
 def subscriber_order_items(orders: DataFrame, lines: DataFrame, confirmed: DataFrame,
@@ -63,11 +72,9 @@ def subscriber_order_items(orders: DataFrame, lines: DataFrame, confirmed: DataF
     partitioned by customer and history order, so the history of a customer
     holding a large share of all lines is spread over many tasks and numbered
     there. Use this form to store, page or send very long histories."""
-    ids = confirmed.where(_member()).select("customer_id")
-    o = (orders.where(_member()).select("order_id", "customer_id", "purchased_at")
-         .join(ids, "customer_id", "left_semi"))
     l = lines.select("order_id", "product_id", "product_name", "price", "quantity")
-    numbered = number_rows(o.join(l, "order_id", "inner"), HISTORY_ORDER, within=["customer_id"])
+    numbered = number_rows(subscribing_orders(orders, confirmed).join(l, "order_id", "inner"), HISTORY_ORDER,
+                           within=["customer_id"])
     return numbered.select("customer_id", "position", "order_id", "product_id",
                            latin1("product_name").alias("product"), "price",
                            F.lit(currency).alias("currency"), F.col("quantity").alias("amount"),

@@ -1,106 +1,29 @@
 """Keeping the buyer feed in step as orders arrive.
 
-Each micro-batch of orders is reduced to one row per customer: the number of
-valid orders and the representative order and line among them. Both can be
-merged in any order, so a customer's state over all orders so far is the merge
-of such rows, and no order is read twice. The records of the customers in the
-batch are then written anew. Folders are named by batch id and count only once
-a commit names them, so a batch repeated after a stop replaces what it wrote.
-
-Each run ends by folding the new records into the feed, a table of one record
-per buyer.
+The feed is built from the stream of orders by the same plan as from a whole table.
+Its one aggregation by customer (valid orders, representative order) is a streaming
+one: Spark keeps each customer's state beside the checkpoint, so no order is read
+twice, and a micro-batch only touches the customers that it holds orders of. Their
+records are written anew, and each run ends by folding them into the feed, a table
+of one record per buyer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from listsync import schemas
 from listsync.config import ExportConfig
-from listsync.operators.buyers import GUEST_ID, buyer_records, eligible_accounts
-from listsync.operators.filters import exclude_marketplace_orders
-from listsync.operators.orders import representative_orders, valid_order_count
-from listsync.streaming.commits import add_commit, is_committed, latest_commit, read_commits
-
-FEED_COLUMNS = [c for c in schemas.RECEIVER_COLUMNS if c != "feed"]
-
-
-def customer_states(orders: DataFrame, lines: DataFrame, config: ExportConfig) -> DataFrame:
-    """``customer_id``, ``valid_orders`` and ``chosen`` (the representative
-    order and line, null without a line) over the given orders."""
-    real = orders.where(F.col("customer_id") != GUEST_ID)
-    candidates = exclude_marketplace_orders(real, config.relay_text, config.filter_order_email)
-    chosen = representative_orders(candidates, lines, config.pick)
-    fields = [c for c in chosen.columns if c != "customer_id"]
-    return valid_order_count(real, config.cancelled_status_id).join(
-        chosen.select("customer_id", F.struct(*fields).alias("chosen")), "customer_id", "left")
-
-
-def _merged(states: DataFrame, pick: str) -> DataFrame:
-    """One state per customer. An order arrives once, so time and order id
-    decide between representative orders; unknown times come last."""
-    at, order_id = F.col("chosen.purchased_at"), F.col("chosen.order_id")
-
-    def key(unknown: Column) -> Column:
-        return F.when(F.col("chosen").isNotNull(), F.struct(unknown, at, order_id))
-
-    best = F.min_by("chosen", key(at.isNull())) if pick == "first" else F.max_by("chosen", key(at.isNotNull()))
-    return states.groupBy("customer_id").agg(F.sum("valid_orders").alias("valid_orders"), best.alias("chosen"))
-
-
-def _write_batch(batch: DataFrame, batch_id: int, lines: DataFrame, customers: DataFrame, state_dir: str,
-                 config: ExportConfig) -> None:
-    spark, commits = batch.sparkSession, f"{state_dir}/batches"
-    if is_committed(spark, commits, batch_id):
-        return
-    path = f"{state_dir}/batch-{batch_id}"
-    customer_states(batch, lines, config).write.mode("overwrite").parquet(f"{path}/states")
-    own = spark.read.parquet(f"{path}/states")
-    earlier = [f"{r.snapshot}/states" for r in read_commits(spark, commits).collect()]
-    states = own
-    if earlier:
-        states = own.unionByName(spark.read.schema(own.schema).parquet(*earlier)
-                                 .join(own.select("customer_id"), "customer_id", "left_semi"))
-    base = (_merged(states, config.pick).where(F.col("chosen").isNotNull())
-            .select("customer_id", "valid_orders", "chosen.*")
-            .join(eligible_accounts(customers, config.relay_text).withColumnRenamed("gender", "gender_account"),
-                  "customer_id"))
-    buyer_records(base, config).select(*FEED_COLUMNS).write.mode("overwrite").parquet(f"{path}/records")
-    add_commit(spark, commits, batch_id, path)
-
+from listsync.operators.buyers import buyer_receivers
+from listsync.streaming.commits import fold_batches, run_batches, stream_of
 
-def fold_feed(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The feed after the records of all committed batches: of each buyer, the
-    one written last. Written as a new table where there are new records."""
-    last = latest_commit(spark, f"{state_dir}/feeds")
-    done = -1 if last is None else last["batch_id"]
-    new = read_commits(spark, f"{state_dir}/batches").where(F.col("batch_id") > done).orderBy("batch_id").collect()
-    schema = schemas.RECEIVER
-    if not new:
-        return (spark.createDataFrame([], schema) if last is None
-                else spark.read.schema(schema).parquet(last["snapshot"])).select(*FEED_COLUMNS)
-    batch_id = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)/records/", 1).cast("bigint")
-    records = spark.read.parquet(*[f"{r.snapshot}/records" for r in new]).select(*FEED_COLUMNS, batch_id.alias("batch_id"))
-    if last is not None:
-        records = records.unionByName(spark.read.parquet(last["snapshot"]).withColumn("batch_id", F.lit(done).cast("bigint")))
-    fields = [c for c in FEED_COLUMNS if c != "customer_id"]
-    feed = (records.groupBy("customer_id").agg(F.max_by(F.struct(*fields), "batch_id").alias("r"))
-            .select("customer_id", "r.*"))
-    path = f"{state_dir}/feed-through-{new[-1].batch_id}"
-    feed.write.mode("overwrite").parquet(path)
-    add_commit(spark, f"{state_dir}/feeds", new[-1].batch_id, path)
-    return spark.read.parquet(path)
+FEED = T.StructType([f for f in schemas.RECEIVER.fields if f.name != "feed"])
 
 
 def order_stream_buyer_sync(spark: SparkSession, orders_path: str, lines: DataFrame, customers: DataFrame,
                             state_dir: str, config: ExportConfig, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every order file available at ``orders_path``, then stop, and
     return the feed. ``state_dir`` keeps the progress for the next run."""
-    reader = spark.readStream.schema(schemas.SHOP_ORDERS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    query = (reader.parquet(orders_path).writeStream
-             .foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, lines, customers, state_dir, config))
-             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return fold_feed(spark, state_dir)
+    orders = stream_of(spark, schemas.SHOP_ORDERS, orders_path, max_files_per_trigger)
+    run_batches(buyer_receivers(orders, lines, customers, config).select(*FEED.names), state_dir)
+    return fold_batches(spark, state_dir, FEED, ["customer_id"])
