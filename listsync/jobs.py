@@ -20,8 +20,10 @@ from listsync.functions.text import latin1
 from listsync.functions.time import epoch_seconds
 from listsync.operators import buyers as B
 from listsync.operators import delivery as D
+from listsync.operators import error_templates as ET
 from listsync.operators import feeds as U
 from listsync.operators import filters as FL
+from listsync.operators import identities as ID
 from listsync.operators import orders as O
 from listsync.operators import outcomes as OC
 from listsync.operators import pacing as PC
@@ -488,6 +490,13 @@ def merged_group_sizes(spark, data_dir, config=SHOP_SETTINGS):
     return SY.merged_group_sizes(SY.merge_receivers(_target(spark, data_dir), rec, group), group)
 
 
+def contact_identities(spark, data_dir):
+    """Which e-mails belong to one person, through chains of shared customer ids and
+    e-mails, so that nobody gets the same newsletter twice."""
+    shop = _shop(spark, data_dir)
+    return ID.contact_identities([shop.customers, shop.orders, shop.subscribers])
+
+
 def email_case_variants(spark, data_dir, config=SHOP_SETTINGS):
     """Addresses that both feeds together carry under several spellings
     (letter case, surrounding spaces), each of which the export would send as
@@ -583,6 +592,12 @@ def delivery_errors_by_message(spark, data_dir):
     return D.delivery_errors_by_message(TG.read_delivery_log(spark, data_dir))
 
 
+def delivery_error_templates(spark, data_dir):
+    """The few causes behind many failed requests: error messages that differ only in
+    ids, addresses, times or names count as one."""
+    return ET.error_templates(TG.read_delivery_log(spark, data_dir))
+
+
 # Streams -------------------------------------------------------------------
 
 def incremental_sync(spark, data_dir, config=SHOP_SETTINGS, state_dir=None):
