@@ -8,9 +8,11 @@ from pyspark.sql import Column, functions as F
 def latin1(col) -> Column:
     """Read Latin-1 bytes as text: every byte becomes the character with that
     code point (0xF6 is 'ö'), so the length in characters equals the length in
-    bytes. Only ever applied to binary columns, so UTF-8 text is never decoded
-    a second time."""
-    return F.decode(F.col(col) if isinstance(col, str) else col, "ISO-8859-1")
+    bytes. A column that holds text already stays as it is, so nothing is
+    decoded twice; the type is known when Spark plans the query, which leaves
+    one of the two ways."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.typeof(c) == "binary", F.decode(c.cast("binary"), "ISO-8859-1")).otherwise(c.cast("string"))
 
 
 def is_blank(col) -> Column:

@@ -84,7 +84,8 @@ SHOP_TABLES = {
 ALL_TABLES = dict(SHOP_TABLES, target_receivers=TARGET_RECEIVERS,
                   target_increments=TARGET_INCREMENTS, delivery_log=DELIVERY_LOG)
 
-# Columns holding Latin-1 bytes, decoded to text wherever they are shown.
+# Columns holding Latin-1 bytes, decoded to text wherever they are shown. Tables
+# read from a database hold them as text.
 LATIN1_COLUMNS = {
     "shop_orders": ["first_name", "last_name", "street", "city", "country"],
     "shop_order_lines": ["product_name"],

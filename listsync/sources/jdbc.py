@@ -13,10 +13,10 @@ executor through Spark's JDBC source:
 - the country table is small and read as one range.
 
 Columns are renamed from the database's names to the declared schema's,
-cast to the declared types and checked like a file read. Order text that the
-database hands over as strings is re-encoded to the Latin-1 bytes the
-declared schema holds, so the rest of the library sees the same columns
-whichever way the tables were read.
+cast to the declared types and checked like a file read. Order text, which
+files hold as Latin-1 bytes, stays the text that the database hands over, with
+any letters outside Latin-1; every job takes both. To run jobs on the tables,
+write each to ``{data_dir}/{name}.parquet``.
 """
 
 from __future__ import annotations
@@ -69,15 +69,12 @@ SPLIT_BY = {
 
 
 def shape_table(df: DataFrame, name: str, column_map: dict[str, str]) -> DataFrame:
-    """Rename, cast and check a table read from the database. Columns the
-    declared schema holds as Latin-1 bytes are encoded from text."""
+    """Rename, cast and check a table read from the database. Columns declared
+    as Latin-1 bytes stay text."""
     declared = schemas.ALL_TABLES[name]
     latin1 = set(schemas.LATIN1_COLUMNS.get(name, []))
-    cols = []
-    for src, dst in column_map.items():
-        c = F.col(src)
-        cols.append((F.encode(c.cast("string"), "ISO-8859-1") if dst in latin1
-                     else c.cast(declared[dst].dataType)).alias(dst))
+    cols = [F.col(src).cast("string" if dst in latin1 else declared[dst].dataType).alias(dst)
+            for src, dst in column_map.items()]
     return check_schema(df.select(cols), declared, name)
 
 

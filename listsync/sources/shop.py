@@ -33,12 +33,16 @@ def _plain(dt: T.DataType) -> T.DataType:
 
 def check_schema(df: DataFrame, declared: T.StructType, table: str) -> DataFrame:
     """Fail unless ``df`` has every declared column with its declared type.
-    Extra columns are allowed and kept."""
+    Columns declared as Latin-1 bytes may hold text instead, as a database
+    returns it. Extra columns are allowed and kept."""
+    coded = set(schemas.LATIN1_COLUMNS.get(table, []))
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for f in declared.fields:
         if f.name not in actual:
             problems.append(f"missing column {f.name} ({f.dataType.simpleString()})")
+        elif f.name in coded and isinstance(actual[f.name], T.StringType):
+            continue
         elif _plain(actual[f.name]) != _plain(f.dataType):
             problems.append(f"column {f.name} is {actual[f.name].simpleString()}, "
                             f"declared {f.dataType.simpleString()}")
