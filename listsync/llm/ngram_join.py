@@ -34,6 +34,10 @@ PASSAGE = 40
 # Sets and shingles that meet at most in one task of the verification.
 BLOCK_SETS, BLOCK_SHINGLES = 1_000, 1_000_000
 REMEMBERED = 200_000
+# Signatures are looked at so many at a time; one that holds over a COMMON-th of
+# them is spread over up to PARTS tasks. The low bits of a signature name the part.
+LOOKED_AT, COMMON, PARTS = 1_000_000, 5_000, 1 << 10
+PART = np.uint64(PARTS - 1)
 MAP_BITS = 1 << 20
 
 
@@ -132,30 +136,48 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(measure, "id bigint, n_shingles bigint, set binary")
 
 
+def spread(signature: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """``signature`` and ``id`` with the low bits of signatures set to 0, or to a
+    part by the id where a signature is common. A row without an id then tells
+    those who meet the signature elsewhere that it is common."""
+    signature = signature & ~PART
+    ordered, least = np.sort(signature), max(16, len(signature) // COMMON)
+    common = np.unique(ordered[least:][ordered[least:] == ordered[:-least]])
+    if len(common):
+        part = mix(ids.view(np.uint64)) % PART + np.uint64(1)
+        signature = np.where(np.isin(signature, common), signature | part, signature)
+    no_id = np.repeat([False, True], [len(ids), len(common)])
+    return pa.record_batch({"signature": np.concatenate([signature, common]).view(np.int64),
+                            "id": pa.array(np.concatenate([ids, np.zeros(len(common), np.int64)]), mask=no_id)})
+
+
 def _signature_rows(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame:
-    """``signature`` and ``id``; of equal sets that a task meets, only one."""
+    """``signature`` and ``id``, common signatures spread over parts; of equal
+    sets that a task meets, only one."""
     highs = [b.high for b in bands]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                ids, found = [], [np.zeros(0, np.uint64)]
-                for name, text in zip(batch["id"].to_pylist(), batch["text"]):
-                    items = shingles(text.as_py(), words)
-                    mark = xxh3_128_digest(items.tobytes())
-                    if not len(items) or mark in seen:
-                        continue
-                    if len(seen) >= REMEMBERED:
-                        seen.clear()
-                    seen.add(mark)
-                    own = bisect_left(highs, len(items))
-                    for band in bands[max(0, own - 1):own + 1]:
-                        found.append(signatures(items, band))
-                        ids.append(np.full(len(found[-1]), name))
-                yield pa.record_batch({"signature": np.concatenate(found).view(np.int64),
-                                       "id": np.concatenate([np.zeros(0, np.int64), *ids])})
+        ids, found, rows = [], [], 0
+        for batch in batches:
+            for name, text in zip(batch["id"].to_pylist(), batch["text"]):
+                items = shingles(text.as_py(), words)
+                mark = xxh3_128_digest(items.tobytes())
+                if not len(items) or mark in seen:
+                    continue
+                if len(seen) >= REMEMBERED:
+                    seen.clear()
+                seen.add(mark)
+                own = bisect_left(highs, len(items))
+                for band in bands[max(0, own - 1):own + 1]:
+                    found.append(signatures(items, band))
+                    ids.append(np.full(len(found[-1]), name, np.int64))
+                    rows += len(found[-1])
+                if rows >= LOOKED_AT:
+                    yield spread(np.concatenate(found), np.concatenate(ids))
+                    ids, found, rows = [], [], 0
+        if found:
+            yield spread(np.concatenate(found), np.concatenate(ids))
 
     return docs.mapInArrow(sign, "signature bigint, id bigint")
 
@@ -163,13 +185,29 @@ def _signature_rows(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame
 def _buckets(signed: DataFrame) -> DataFrame:
     """``bucket``, ``id`` and ``times`` of sets that share a signature. Similar
     sets share many, so buckets with the same members count as one that was
-    found several times."""
+    found several times. A common signature, whose members never meet in one
+    task, is a bucket of its own."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b["signature"].to_numpy(), b["id"].to_numpy()) for b in batches]
-        if not parts:
+        rare = []
+        marked = np.zeros(0, np.uint64)
+        for batch in batches:
+            signature, known = batch["signature"].to_numpy().view(np.uint64), batch["id"].is_valid().to_numpy(False)
+            ids = batch["id"].fill_null(0).to_numpy()
+            marked = np.union1d(marked, signature[~known])
+            dealt = (signature & PART) > 0
+            if dealt.any():
+                yield common(signature[dealt], ids[dealt])
+            rare.append((signature[known & ~dealt], ids[known & ~dealt]))
+        if not rare:
+            return
+        signature, ids = (np.concatenate(x) for x in zip(*rare))
+        if len(marked):
+            own = np.isin(signature, marked)
+            yield common(signature[own], ids[own])
+            signature, ids = signature[~own], ids[~own]
+        if not len(ids):
             return
-        signature, ids = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(signature)
         signature, ids = signature[order], ids[order]
         starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
@@ -185,6 +223,10 @@ def _buckets(signed: DataFrame) -> DataFrame:
             yield pa.record_batch({"bucket": np.repeat(names[part].view(np.int64), size), "id": ids[place],
                                    "times": np.repeat(times[part], size)})
 
+    def common(signature: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"bucket": (signature & ~PART).view(np.int64), "id": ids,
+                                "times": np.ones(len(ids), np.int64)})
+
     return (signed.repartition("signature").mapInArrow(find, "bucket bigint, id bigint, times bigint")
             .groupBy("bucket", "id").agg(F.sum("times").alias("times")))
 

@@ -23,6 +23,9 @@ from listsync.llm.site_names import ORDINARY, UNWANTED
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 MARKS = re.compile(r"[^a-z]+")
+# The share of sites taken to be unwanted before a word is read, and how often each
+# word counts as seen in addition.
+PRIOR, SMOOTHING = 0.17, 0.2
 
 
 class Words:
@@ -65,8 +68,9 @@ class Filter:
         self.words = Words(vocabulary, (w for name in (*unwanted, *ordinary) for w in MARKS.split(name.lower())))
         counts = [Counter(w for name in names for w in self.tokens(name)) for names in (unwanted, ordinary)]
         known = set().union(*counts)
-        totals = [sum(c.values()) + len(known) for c in counts]
-        self.weight = {w: log((counts[0][w] + 1) / totals[0]) - log((counts[1][w] + 1) / totals[1]) for w in known}
+        totals = [sum(c.values()) + SMOOTHING * len(known) for c in counts]
+        self.weight = {w: log((counts[0][w] + SMOOTHING) / totals[0]) - log((counts[1][w] + SMOOTHING) / totals[1])
+                       for w in known}
         self.tokens_of = lru_cache(maxsize=100_000)(self.tokens)
 
     def tokens(self, text: str) -> list[str]:
@@ -95,7 +99,7 @@ def longest_rule(host: str, path: str, rules: dict[str, list[str]]) -> str | Non
 
 
 def judge(rows: DataFrame, rules: dict[str, str], url_col: str = "url", unwanted: tuple[str, ...] = UNWANTED,
-          ordinary: tuple[str, ...] = ORDINARY, prior: float = 0.3, vocabulary_path: str | None = None) -> DataFrame:
+          ordinary: tuple[str, ...] = ORDINARY, prior: float = PRIOR, vocabulary_path: str | None = None) -> DataFrame:
     """``rows`` with ``host``, ``path``, ``rule``, ``verdict`` (allow or block)
     and ``unwanted``, the probability by the words; columns of these names are
     replaced.

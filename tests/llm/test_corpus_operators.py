@@ -163,6 +163,25 @@ def plain_groups(texts, words, percent):
     return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_common_signatures_are_spread_and_still_meet(spark):
+    """Most texts share one long passage; some are copies with an edit."""
+    draw = random.Random(4)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for i in range(300):
+        own = [f"w{draw.randrange(10_000)}" for _ in range(draw.choice([2, 4, 30, 50]))]
+        texts += [" ".join(passage + own)] * (i % 9 == 0) + [" ".join(passage + own[:-1] + ["end"])]
+    df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").repartition(3)
+    sizes = Counter(len(ngram_join.shingles(t, 3)) for t in texts)
+    signed = ngram_join._signature_rows(df, 3, ngram_join.plan_bands(sizes, 90)).where("id is not null")
+    part = F.col("signature").bitwiseAND(ngram_join.PARTS - 1)
+    largest = signed.groupBy(F.col("signature") - part).count().agg(F.max("count")).first()[0]
+    together = signed.groupBy("signature").count().agg(F.max("count")).first()[0]
+    assert largest > 100 and together < largest / 2
+    found = ngram_join.near_duplicates(df, "id", words=3, percent=90)
+    assert rows_of(found, "id", "n_shingles", "component_id") == plain_groups(texts, 3, 90)
+
+
 @pytest.mark.parametrize("words, percent, block", [(3, 90, 1000), (5, 80, 1000), (3, 90, 4)])
 def test_join_equals_comparing_all_pairs(spark, monkeypatch, words, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
@@ -315,9 +334,9 @@ def test_url_rules_and_words(spark):
 def test_one_telling_word_blocks_a_host():
     known = url_filter.Filter(bpe.read_vocabulary(), url_filter.UNWANTED, url_filter.ORDINARY)
     for word in ["adult", "nude", "escort", "lottery", "xxx", "casino", "porn", "viagra", "poker"]:
-        assert known.unwanted(f"pages.{word}.example", "/", 0.3) > 0.5, word
+        assert known.unwanted(f"pages.{word}.example", "/", url_filter.PRIOR) > 0.5, word
     for word in ["free", "online", "video", "shop", "via", "from", "education"]:
-        assert known.unwanted(f"pages.{word}.example", "/", 0.3) < 0.5, word
+        assert known.unwanted(f"pages.{word}.example", "/", url_filter.PRIOR) < 0.5, word
 
 
 def test_names_left_out_of_learning_are_told():
@@ -328,5 +347,5 @@ def test_names_left_out_of_learning_are_told():
     for fold in range(5):
         learnt = url_filter.Filter(bpe.read_vocabulary(), *(part(n, fold, False) for n in (url_filter.UNWANTED, url_filter.ORDINARY)))
         for i, names in enumerate((url_filter.UNWANTED, url_filter.ORDINARY)):
-            blocked[i] += sum(learnt.unwanted(n, "/", 0.3) > 0.5 for n in part(names, fold, True))
-    assert blocked[0] > 0.75 * len(url_filter.UNWANTED) and blocked[1] < 0.08 * len(url_filter.ORDINARY)
+            blocked[i] += sum(learnt.unwanted(n, "/", url_filter.PRIOR) > 0.5 for n in part(names, fold, True))
+    assert blocked[0] > 0.75 * len(url_filter.UNWANTED) and blocked[1] < 0.04 * len(url_filter.ORDINARY)
