@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from listsync.llm.components import smallest_reachable
 from listsync.workspace import new_run_dir
 
 GUEST_ID = 0
@@ -24,30 +25,6 @@ def _kept(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def smallest_linked(links: DataFrame) -> DataFrame:
-    """For every ``node`` of the ``links`` (``a``, ``b``), the smallest node that
-    links lead to, itself included.
-
-    Every node starts with itself and in each round takes the smallest of what its
-    neighbours know. In addition it takes what that node knows by then, so that long
-    chains are crossed in ever longer steps. Minima are partial before each shuffle."""
-    path = new_run_dir(links.sparkSession, "linked")
-    both = _kept(links.union(links.select("b", "a")).distinct(), f"{path}/links")
-    known = _kept(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-                  .withColumn("least", F.least("node", "least")), f"{path}/0")
-    step = 0
-    while True:
-        step += 1
-        heard = (both.join(known, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("least").alias("heard")))
-        nearer = known.join(heard, "node", "left").select("node", "least", F.least("least", "heard").alias("near"))
-        further = known.select(F.col("node").alias("near"), F.col("least").alias("beyond"))
-        found = _kept(nearer.join(further, "near", "left").select(
-            "node", "least", F.least("near", "beyond").alias("now")), f"{path}/{step}")
-        known = found.select("node", F.col("now").alias("least"))
-        if found.where("now != least").isEmpty():
-            return known
-
-
 def contact_identities(tables: list[DataFrame]) -> DataFrame:
     """One row for each e-mail (see :func:`plain_email`) in ``tables``, which have a
     ``customer_id`` and an ``email``: the ``person``, named by their least e-mail, and
@@ -57,13 +34,22 @@ def contact_identities(tables: list[DataFrame]) -> DataFrame:
     other rows. Id 0 marks guests and links nothing."""
     known = F.when(F.col("customer_id") != GUEST_ID, F.col("customer_id"))
     rows = reduce(DataFrame.unionByName, [t.select(known.alias("customer_id"), plain_email("email").alias("email")) for t in tables])
-    rows = _kept(rows.where("email is not null").distinct(), new_run_dir(rows.sparkSession, "contacts"))
-    # E-mails sort before ids, so that the smallest node of a person is an e-mail.
-    as_email, as_id = F.concat(F.lit("a"), "email"), F.concat(F.lit("b"), F.col("customer_id").cast("string"))
-    linked = smallest_linked(rows.where("customer_id is not null").select(as_email.alias("a"), as_id.alias("b")))
-    alone = rows.groupBy(as_email.alias("node")).agg(F.max("customer_id").alias("id")).where("id is null")
-    nodes = linked.unionByName(alone.select("node", F.col("node").alias("least")))
-    is_email = F.col("node").startswith("a")
-    people = nodes.groupBy("least").agg(F.count_if(is_email).alias("emails"), F.count_if(~is_email).alias("customers"))
-    return nodes.where(is_email).join(people, "least").select(
-        F.substring("node", 2, 1 << 30).alias("email"), F.substring("least", 2, 1 << 30).alias("person"), "emails", "customers")
+    path = new_run_dir(rows.sparkSession, "contacts")
+    rows = _kept(rows.where("email is not null").distinct(), f"{path}/rows")
+    # Each e-mail goes to the least of its ids, so that only e-mails with several
+    # ids link anything, and what is linked are numbers.
+    homes = _kept(rows.groupBy("email").agg(F.min("customer_id").alias("home"), F.max("customer_id").alias("last")), f"{path}/homes")
+    shared = homes.where("home < last").select("email", "home")
+    linked = smallest_reachable(rows.join(shared, "email").select(F.col("customer_id").alias("a"), F.col("home").alias("b")))
+
+    def led(ids: DataFrame, column: str) -> DataFrame:
+        """``ids`` with the least id of the person as ``leader``."""
+        return ids.join(linked, F.col(column) == F.col("node"), "left").withColumn("leader", F.coalesce("least_id", column))
+
+    emails = led(homes.where("home is not null"), "home").select("leader", "email")
+    customers = led(rows.where("customer_id is not null").select("customer_id").distinct(), "customer_id")
+    people = (emails.groupBy("leader").agg(F.min("email").alias("person"), F.count("*").alias("emails"))
+              .join(customers.groupBy("leader").agg(F.count("*").alias("customers")), "leader"))
+    alone = homes.where("home is null").select(
+        "email", F.col("email").alias("person"), F.lit(1).cast("bigint").alias("emails"), F.lit(0).cast("bigint").alias("customers"))
+    return emails.join(people, "leader").select("email", "person", "emails", "customers").unionByName(alone)

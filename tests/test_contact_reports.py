@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from listsync import jobs, schemas
+from listsync.llm.components import smallest_reachable
+from listsync.operators import identities
 from listsync.operators.error_templates import error_templates
 from listsync.operators.identities import contact_identities
 from listsync.operators.pacing import SimulatedClock, send_paced
@@ -153,3 +155,13 @@ def test_long_chains_are_one_person(spark):
     got = {r.email: (r.person, r.emails, r.customers)
            for r in contact_identities([spark.createDataFrame(rows, "customer_id bigint, email string")]).collect()}
     assert got == plain_people(rows) and got["119@x.example"] == ("001@x.example", 119, 120)
+
+
+def test_only_emails_with_several_ids_link_contacts(spark, monkeypatch):
+    # Made-up contacts: a thousand with an e-mail of their own, two of which share another.
+    rows = [(i, f"{i}@x.example") for i in range(1, 1001)] + [(7, "both@x.example"), (8, "both@x.example")]
+    links = []
+    monkeypatch.setattr(identities, "smallest_reachable", lambda found: links.extend(found.collect()) or smallest_reachable(found))
+    got = identities.contact_identities([spark.createDataFrame(rows, "customer_id bigint, email string")]).collect()
+    assert {r.email: (r.person, r.emails, r.customers) for r in got} == plain_people(rows)
+    assert {tuple(x) for x in links} == {(7, 7), (8, 7)}
