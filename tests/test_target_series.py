@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from listsync import jobs, schemas
 from listsync.operators.snapshots import apply_delivery_log
+from listsync.plans import schedule
+from listsync.plans.export import receivers
+from listsync.sources.shop import ShopTables
 from listsync.streaming.buyer_feed import order_stream_buyer_sync
 from tests.builders import frame, receiver
 from tests.compare import norm, spark_rows
@@ -82,3 +85,17 @@ def test_streamed_buyers_equal_the_batch_feed(spark, root):
         if part:
             got = order_stream_buyer_sync(spark, path, lines, customers, state, jobs.SHOP_SETTINGS, 1)
     assert spark_rows(got) == spark_rows(jobs.buyer_receivers(spark, data))
+
+
+def test_scheduled_exports_join_order_lines_once(spark, root, monkeypatch):
+    data, out, read = f"{root}/sf0.001", tempfile.mkdtemp(prefix="listsync-runs-") + "/runs", []
+    shop, config, dates = ShopTables(spark, data), jobs.SHOP_SETTINGS.with_(include_buyers=False), [dt.date(2025, 1, 1), dt.date(2026, 1, 1)]
+    target = f"{data}/target_receivers.parquet"
+    plain = ShopTables._read
+    monkeypatch.setattr(ShopTables, "_read", lambda self, name: read.append(name) or plain(self, name))
+    schedule.scheduled_exports(shop, spark.read.parquet(target), target, out, dates, config)
+    assert read.count("shop_order_lines") == 1
+    for date in dates:
+        alone = receivers(schedule.ShopBefore(shop, date), config).select("email", "orders").collect()
+        written = spark.read.parquet(f"{out}/{date}").where("written").select("email", "orders").collect()
+        assert sorted(written) == sorted(alone) and any(r.orders for r in alone)
