@@ -8,9 +8,10 @@ most one shingle of one, so they share that segment or one of its one-deletion
 neighbours. A cost model picks the cheaper way for each band. Spare segments
 make up for segments too small to tell sets apart.
 
-Sets that share a signature form a bucket. Its members gather around the set
-that meets most others, and each gathering is verified exactly, in blocks of
-bounded size. Equal sets count as one throughout, and links become components.
+Sets that share a signature gather around one of them, chosen where they meet, so
+that what is kept grows with the sets and not with all that they share. Each
+gathering is verified exactly, in blocks of bounded size. Equal sets count as one
+throughout, and links become components.
 """
 
 from __future__ import annotations
@@ -182,67 +183,91 @@ def _signature_rows(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame
     return docs.mapInArrow(sign, "signature bigint, id bigint")
 
 
-def _buckets(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``id`` and ``times`` of sets that share a signature. Similar
-    sets share many, so buckets with the same members count as one that was
-    found several times. A common signature, whose members never meet in one
-    task, is a bucket of its own."""
+def gather(signature: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct signatures, a centre for each among the ids that have it, and
+    the distinct pairs of a centre and an id that gathers around it.
+
+    Ids that meet more others come first, by order of magnitude, and then by hash:
+    tasks that see different signatures of the same sets choose the same few."""
+    order = np.argsort(signature)
+    signature, ids = signature[order], ids[order]
+    starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+    sizes = np.diff(starts, append=len(ids))
+    names, place = np.unique(ids, return_inverse=True)
+    met = np.log2(np.bincount(place, np.repeat(sizes, sizes))).astype(np.int64)
+    ranked = np.lexsort((mix(names.view(np.uint64) + ODD[2]), met))
+    rank = np.empty_like(ranked)
+    rank[ranked] = np.arange(len(names))
+    centre = ranked[np.maximum.reduceat(rank[place], starts)]
+    pairs = np.unique(np.repeat(centre, sizes) * len(names) + place)
+    return signature[starts], names[centre], names[pairs // len(names)], names[pairs % len(names)]
+
+
+def _centres(signed: DataFrame) -> DataFrame:
+    """``centre`` and ``id`` of sets that share a signature with a centre. The
+    members of a common ``signature`` meet in many tasks; a row without an id then
+    names the centre of each."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare = []
+        rare, dealt, waiting = [], [], 0
         marked = np.zeros(0, np.uint64)
         for batch in batches:
             signature, known = batch["signature"].to_numpy().view(np.uint64), batch["id"].is_valid().to_numpy(False)
             ids = batch["id"].fill_null(0).to_numpy()
             marked = np.union1d(marked, signature[~known])
-            dealt = (signature & PART) > 0
-            if dealt.any():
-                yield common(signature[dealt], ids[dealt])
-            rare.append((signature[known & ~dealt], ids[known & ~dealt]))
-        if not rare:
-            return
-        signature, ids = (np.concatenate(x) for x in zip(*rare))
-        if len(marked):
-            own = np.isin(signature, marked)
-            yield common(signature[own], ids[own])
-            signature, ids = signature[~own], ids[~own]
+            common = (signature & PART) > 0
+            rare.append((signature[known & ~common], ids[known & ~common]))
+            if common.any():
+                dealt.append((signature[common] & ~PART, ids[common]))
+                waiting += len(dealt[-1][1])
+            if waiting >= LOOKED_AT:
+                yield from met(*map(np.concatenate, zip(*dealt)), True)
+                dealt, waiting = [], 0
+        if dealt:
+            yield from met(*map(np.concatenate, zip(*dealt)), True)
+        if rare:
+            signature, ids = map(np.concatenate, zip(*rare))
+            rare.clear()
+            if len(marked):
+                own = np.isin(signature, marked)
+                yield from met(signature[own], ids[own], True)
+                signature, ids = signature[~own], ids[~own]
+            order = np.argsort(signature)
+            again = np.flatnonzero(signature[order[1:]] == signature[order[:-1]])
+            order = order[np.union1d(again, again + 1)]
+            yield from met(signature[order], ids[order], False)
+
+    def met(signature: np.ndarray, ids: np.ndarray, common: bool) -> Iterator[pa.RecordBatch]:
         if not len(ids):
             return
-        order = np.argsort(signature)
-        signature, ids = signature[order], ids[order]
-        starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
-        sizes = np.diff(starts, append=len(ids))
-        members = np.add.reduceat(mix(ids.view(np.uint64) + ODD[2]), starts)
-        starts, sizes, members = starts[sizes > 1], sizes[sizes > 1], members[sizes > 1]
-        names, first, times = np.unique(members, return_index=True, return_counts=True)
-        starts, sizes = starts[first], sizes[first]
-        for at in range(0, len(names), 10_000):
-            part = slice(at, at + 10_000)
-            size = sizes[part]
-            place = np.repeat(starts[part] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            yield pa.record_batch({"bucket": np.repeat(names[part].view(np.int64), size), "id": ids[place],
-                                   "times": np.repeat(times[part], size)})
-
-    def common(signature: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"bucket": (signature & ~PART).view(np.int64), "id": ids,
-                                "times": np.ones(len(ids), np.int64)})
-
-    return (signed.repartition("signature").mapInArrow(find, "bucket bigint, id bigint, times bigint")
-            .groupBy("bucket", "id").agg(F.sum("times").alias("times")))
-
-
-def _gatherings(shared: DataFrame) -> DataFrame:
-    """``centre`` and ``id`` of the sets that share a bucket with a centre: of
-    each bucket, the set whose buckets are largest (an original meets all of
-    its edited copies; they rarely meet each other)."""
-    sizes = shared.groupBy("bucket").agg(F.count("*").alias("members"))
-    shared = staged(attach_groups(shared, sizes.where("members > 1"), ["bucket"], "members"), "join-buckets")
-    weight = shared.groupBy("id").agg(F.sum(F.col("members") * F.col("times")).alias("weight"), F.count("*").alias("rows"))
-    weighed = attach_groups(shared, weight, ["id"], "rows")
-    centres = (weighed.groupBy("bucket").agg(F.max(F.struct("weight", -F.col("id"))).alias("best"),
-                                             F.count("*").alias("rows"))
-               .select("bucket", (-F.col("best.col2")).alias("centre"), "rows"))
-    return attach_groups(shared.select("bucket", "id"), centres, ["bucket"], "rows").select("centre", "id").distinct()
+        names, of_name, centre, member = gather(signature, ids)
+        yield pa.record_batch({"signature": pa.nulls(len(centre), pa.int64()), "centre": centre, "id": member})
+        if common:
+            yield pa.record_batch({"signature": names.view(np.int64), "centre": of_name, "id": pa.nulls(len(names), pa.int64())})
+
+    # Of a common signature, the sets of one part meet, with all that they share.
+    part = F.col("signature").bitwiseAND(PARTS - 1)
+    return (signed.repartition(F.when(part > 0, part).otherwise(F.col("signature")))
+            .mapInArrow(find, "signature bigint, centre bigint, id bigint"))
+
+
+def _gatherings(found: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``centre`` and ``id`` of the sets to compare with each other. Of the centres
+    that a common signature has, all move to the one with most such signatures, and
+    their members with them."""
+    members = staged(found.where("signature is null").join(nodes.select("id", "first"), "id")
+                     .select("centre", F.col("first").alias("id")).distinct(), "gatherings")
+    common = staged(found.where("signature is not null").select("signature", "centre").distinct(), "common-signatures")
+    leading = common.groupBy("centre").agg(F.count("*").alias("leads"))
+    best = F.max(F.struct("leads", F.xxhash64("centre"), "centre"))["centre"]
+    moves = (common.join(common.join(leading, "centre").groupBy("signature").agg(best.alias("to")), "signature")
+             .select("centre", "to").distinct())
+    places = (members.groupBy("centre").agg(F.count("*").alias("rows")).join(moves, "centre", "left")
+              .withColumn("to", F.coalesce("to", "centre")))
+    moved = staged(attach_groups(members, staged(places, "gatherings"), ["centre"], "rows")
+                   .select(F.col("to").alias("centre"), "id").distinct(), "gatherings")
+    sizes = moved.groupBy("centre").agg(F.count("*").alias("rows")).where("rows > 1")
+    return attach_groups(moved, sizes, ["centre"], "rows").select("centre", "id")
 
 
 def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -337,10 +362,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = {r["n_shingles"]: r["count"] for r in nodes.where("id = first").groupBy("n_shingles").count().collect()}
     bands = plan_bands(sizes, percent)
 
-    buckets = staged(_buckets(_signature_rows(known, words, bands)), "shared-signatures")
-    shared = (buckets.join(nodes.select("id", "first"), "id").groupBy("bucket", F.col("first").alias("id"))
-              .agg(F.sum("times").alias("times")))
-    members = staged(_gatherings(staged(shared, "shared-signatures")), "gatherings")
+    found = staged(_centres(_signature_rows(known, words, bands)), "shared-signatures")
+    members = staged(_gatherings(found, nodes), "gatherings")
     items = staged(_sets_of(known, members, words), "candidate-sets")
     links = staged(_links(members, items, percent), "set-links")
     reached = smallest_reachable(links)

@@ -182,6 +182,23 @@ def test_common_signatures_are_spread_and_still_meet(spark):
     assert rows_of(found, "id", "n_shingles", "component_id") == plain_groups(texts, 3, 90)
 
 
+def test_what_gathers_grows_with_the_sets_not_with_what_they_share(spark):
+    """Copies of one long text, each with its own edits, share very many signatures."""
+    draw = random.Random(6)
+    original = [f"w{i}" for i in range(400)]
+    for size in (40, 400):
+        texts = [" ".join(original)]
+        for i in range(size):
+            copy = list(original)
+            for k in range(5):
+                copy[draw.randrange(400)] = f"e{i}-{k}"
+            texts.append(" ".join(copy))
+        df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").repartition(4)
+        sizes = Counter(len(ngram_join.shingles(t, 5)) for t in texts)
+        found = ngram_join._centres(ngram_join._signature_rows(df, 5, ngram_join.plan_bands(sizes, 80))).where("id is not null")
+        assert found.select("id").distinct().count() == len(texts) and found.distinct().count() < 20 * len(texts)
+
+
 @pytest.mark.parametrize("words, percent, block", [(3, 90, 1000), (5, 80, 1000), (3, 90, 4)])
 def test_join_equals_comparing_all_pairs(spark, monkeypatch, words, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
