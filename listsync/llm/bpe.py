@@ -2,9 +2,10 @@
 
 The vocabulary file is one that the tokenizers library reads, and the library
 normalises a text and splits it into words as the file says. The symbols of a
-word, the last of which carries a word end, form a doubly linked list; possible
-merges wait in a priority queue by rank, and entries that earlier merges made
-stale are skipped. Decoding concatenates vocabulary strings.
+word, the last of which carries a word end, are merged in a plain list. Those of
+a long one form a doubly linked list; possible merges wait in a priority queue by
+rank, and entries that earlier merges made stale are skipped. Decoding
+concatenates vocabulary strings.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from listsync.llm.memory import Memory, kept_in_worker
 VOCABULARY_FILE = "word_bpe_49k.json"
 CACHED = 500_000
 DECODED = 1000  # texts decoded at once
+SHORT = 64  # symbols of a word that are merged without a queue
+NEVER = 1 << 40  # the rank of a pair that doesn't merge
 # White space to Python, ordinary characters to the vocabulary file.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Letters before this one stay as they are when Unicode text is normalised, so
@@ -54,7 +57,8 @@ class Words(Memory):
     def make(self, word: str) -> bytes:
         symbols = [self.ids[c] for c in word[:-1]]
         symbols.append(self.ids[word[-1] + self.end])
-        return array("i", merge_symbols(symbols, self.ranks, self.merged)).tobytes()
+        merge = merge_few if len(symbols) <= SHORT else merge_symbols
+        return array("i", merge(symbols, self.ranks, self.merged)).tobytes()
 
 
 class Encoder(Memory):
@@ -75,7 +79,7 @@ class Encoder(Memory):
 
     def make(self, run: str) -> bytes:
         core = run[:-1] if run[-1] in ".," else run  # by far the most frequent marks
-        if core.isalpha() and max(core) < BEYOND_LATIN and (small := core.lower()).isalpha():
+        if core.isalpha() and (core.isascii() or max(core) < BEYOND_LATIN) and (small := core.lower()).isalpha():
             word = self.words[small if small.isascii() else small.encode().decode("latin-1").translate(self.visible)]
             return word if core is run else word + self.words[run[-1]]
         parts = self.specials.split(run) if any(s in run for s in self.special) else [run]
@@ -126,6 +130,21 @@ def merge_symbols(ids: list[int], ranks: list[dict[int, int]], merged: list[int]
     return [x for x in ids if x >= 0]
 
 
+def merge_few(ids: list[int], ranks: list[dict[int, int]], merged: list[int]) -> list[int]:
+    """The same as :func:`merge_symbols`, faster for short words: looking through
+    a short list costs less than keeping a queue."""
+    waiting = [ranks[a].get(b, NEVER) for a, b in zip(ids, ids[1:])]
+    while waiting and (rank := min(waiting)) != NEVER:
+        i = waiting.index(rank)
+        ids[i] = new = merged[rank]
+        del ids[i + 1], waiting[i]
+        if i:
+            waiting[i - 1] = ranks[ids[i - 1]].get(new, NEVER)
+        if i < len(waiting):
+            waiting[i] = ranks[new].get(ids[i + 1], NEVER)
+    return ids
+
+
 def encode(docs: DataFrame, text_col: str = "text", into: str = "token_ids",
            vocabulary_path: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text; a null text counts as

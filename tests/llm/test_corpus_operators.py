@@ -224,6 +224,18 @@ def test_components_of_long_chains_and_stars(spark):
         **{i: (100,) for i in range(101, 141)}, **{i: (5,) for i in range(200, 260)}, 300: (7,)}
 
 
+def test_short_words_merge_as_long_ones_do():
+    # Made-up merges of few symbols, so that many pairs share a rank.
+    draw = random.Random(8)
+    ranks, merged = [{} for _ in range(60)], []
+    for new in range(4, 60):
+        ranks[draw.randrange(new)].setdefault(draw.randrange(new), len(merged))
+        merged.append(new)
+    for _ in range(2000):
+        ids = [draw.randrange(4) for _ in range(draw.randrange(1, 40))]
+        assert bpe.merge_few(list(ids), ranks, merged) == bpe.merge_symbols(list(ids), ranks, merged)
+
+
 # Search ---------------------------------------------------------------------
 
 def test_search_equals_comparing_all_vectors(spark, monkeypatch):
