@@ -8,10 +8,11 @@ most one shingle of one, so they share that segment or one of its one-deletion
 neighbours. A cost model picks the cheaper way for each band. Spare segments
 make up for segments too small to tell sets apart.
 
-Sets that share a signature gather around one of them, chosen where they meet, so
-that what is kept grows with the sets and not with all that they share. Each
-gathering is verified exactly, in blocks of bounded size. Equal sets count as one
-throughout, and links become components.
+Sketches first tell which sets look much alike, and these gather around one of them.
+Signatures then only have to tell who else joins a gathering, so that what is kept
+grows with the sets and not with all that they share. Each gathering is verified
+exactly, in blocks of bounded size. Equal sets count as one throughout, and links
+become components.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from listsync.llm.components import smallest_reachable
@@ -39,7 +40,12 @@ REMEMBERED = 200_000
 # them is spread over up to PARTS tasks. The low bits of a signature name the part.
 LOOKED_AT, COMMON, PARTS = 1_000_000, 5_000, 1 << 10
 PART = np.uint64(PARTS - 1)
+# Signatures keep 48 bits, which still tell those of billions of sets apart.
+KEPT = ~np.uint64((1 << 16) - 1)
 MAP_BITS = 1 << 20
+# Sets look alike when most of the 2 ** SKETCH_BITS values of their sketches agree.
+# So many sets at most are known to have a gathering when signatures are made.
+SKETCH_BITS, KNOWN = 4, 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -125,37 +131,81 @@ def signatures(items: np.ndarray, band: Band) -> np.ndarray:
     return mix(total * ODD[0] + (own + (band.number << 32)).astype(np.uint64))
 
 
+def sketch(items: np.ndarray) -> np.ndarray:
+    """The least hash in each of equal ranges: of two sets, about as many agree as
+    the sets are similar."""
+    return items[np.flatnonzero(np.diff((items >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), prepend=-1))]
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """``id``, size and 128-bit fingerprint of each document's set."""
+    """``id``, size, 128-bit fingerprint and sketch of each document's set."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t.as_py(), words) for t in batch["text"]]
             yield pa.record_batch({"id": batch["id"], "n_shingles": pa.array([len(s) for s in found], pa.int64()),
-                                   "set": pa.array([xxh3_128_digest(s.tobytes()) for s in found], pa.binary())})
-
-    return docs.mapInArrow(measure, "id bigint, n_shingles bigint, set binary")
-
-
-def spread(signature: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """``signature`` and ``id`` with the low bits of signatures set to 0, or to a
-    part by the id where a signature is common. A row without an id then tells
-    those who meet the signature elsewhere that it is common."""
-    signature = signature & ~PART
+                                   "set": pa.array([xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
+                                   "sketch": pa.array([sketch(s).view(np.int64) for s in found], pa.list_(pa.int64()))})
+
+    return docs.mapInArrow(measure, "id bigint, n_shingles bigint, set binary, sketch array<bigint>")
+
+
+def _alike(nodes: DataFrame) -> DataFrame:
+    """``centre`` and ``id`` of sets that look much like the centre. Most values of
+    a sketch agree with one centre at most."""
+    values = nodes.where("id = first").select("id", F.explode("sketch").alias("value"))
+    centres = staged(values.groupBy("value").agg(F.min("id").alias("centre"), F.count("*").alias("rows")).where("rows > 1"),
+                     "sketch-values")
+    return (attach_groups(values, centres, ["value"], "rows").where("id != centre")
+            .groupBy("centre", "id").count().where(F.col("count") > (1 << SKETCH_BITS) // 2).select("centre", "id"))
+
+
+def _known_groups(nodes: DataFrame, alike: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in order, and the centre that each gathers around, or the first of its
+    equal sets. At most ``KNOWN``: the others count as alone until signatures meet."""
+    group = F.coalesce("centre", "first")
+    cell = F.pmod(F.xxhash64("id"), F.lit(KNOWN))
+    found = (nodes.groupBy("id").agg(F.min("first").alias("first"), F.max("first").alias("last")).where("first = last")
+             .join(alike.withColumnRenamed("id", "first"), "first", "left").where(group != F.col("id"))
+             .groupBy(cell).agg(F.max(F.struct("id", group.alias("group"))).alias("known")).select("known.*").toArrow())
+    ids, groups = found["id"].to_numpy(), found["group"].to_numpy()
+    order = np.argsort(ids)
+    return ids[order], groups[order]
+
+
+def spread(signature: np.ndarray, ids: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """``signature``, ``id`` and ``group`` with the low bits of signatures set to 0,
+    or to a part by the id where a signature is common. A row without an id then
+    tells those who meet the signature elsewhere that it is common."""
+    signature = signature & KEPT
     ordered, least = np.sort(signature), max(16, len(signature) // COMMON)
     common = np.unique(ordered[least:][ordered[least:] == ordered[:-least]])
     if len(common):
         part = mix(ids.view(np.uint64)) % PART + np.uint64(1)
         signature = np.where(np.isin(signature, common), signature | part, signature)
-    no_id = np.repeat([False, True], [len(ids), len(common)])
+    no_id, rest = np.repeat([False, True], [len(ids), len(common)]), np.zeros(len(common), np.int64)
     return pa.record_batch({"signature": np.concatenate([signature, common]).view(np.int64),
-                            "id": pa.array(np.concatenate([ids, np.zeros(len(common), np.int64)]), mask=no_id)})
+                            "id": pa.array(np.concatenate([ids, rest]), mask=no_id),
+                            # Without a repeated id, the rows of a set take far less room in a shuffle.
+                            "group": pa.array(np.concatenate([groups, rest]), mask=no_id | np.concatenate([groups == ids, rest == 0]))})
 
 
-def _signature_rows(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame:
-    """``signature`` and ``id``, common signatures spread over parts; of equal
-    sets that a task meets, only one."""
+def _signature_rows(docs: DataFrame, words: int, bands: list[Band],
+                    known: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+    """``signature``, ``id`` and ``group`` (the ``known`` one, null for sets alone),
+    common signatures spread over parts; of equal sets that a task meets, only one."""
     highs = [b.high for b in bands]
+    shared = docs.sparkSession.sparkContext.broadcast(known or (np.zeros(0, np.int64),) * 2)
+
+    def signed(found: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
+        names, groups = np.array(ids, np.int64), np.array(ids, np.int64)
+        known_ids, known_groups = shared.value
+        place = np.searchsorted(known_ids, names)
+        listed = np.flatnonzero(place < len(known_ids))
+        listed = listed[known_ids[place[listed]] == names[listed]]
+        groups[listed] = known_groups[place[listed]]
+        sizes = [len(x) for x in found]
+        return spread(np.concatenate(found), np.repeat(names, sizes), np.repeat(groups, sizes))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -172,41 +222,43 @@ def _signature_rows(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame
                 own = bisect_left(highs, len(items))
                 for band in bands[max(0, own - 1):own + 1]:
                     found.append(signatures(items, band))
-                    ids.append(np.full(len(found[-1]), name, np.int64))
+                    ids.append(name)
                     rows += len(found[-1])
                 if rows >= LOOKED_AT:
-                    yield spread(np.concatenate(found), np.concatenate(ids))
+                    yield signed(found, ids)
                     ids, found, rows = [], [], 0
         if found:
-            yield spread(np.concatenate(found), np.concatenate(ids))
+            yield signed(found, ids)
 
-    return docs.mapInArrow(sign, "signature bigint, id bigint")
+    return docs.mapInArrow(sign, "signature bigint, id bigint, group bigint")
 
 
-def gather(signature: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct signatures, a centre for each among the ids that have it, and
-    the distinct pairs of a centre and an id that gathers around it.
+def gather(signature: np.ndarray, ids: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct signatures, a centre for each among the groups that have it, and
+    the distinct pairs of a centre and an id that joins it from another group.
 
-    Ids that meet more others come first, by order of magnitude, and then by hash:
+    Groups that meet more others come first, by order of magnitude, and then by hash:
     tasks that see different signatures of the same sets choose the same few."""
     order = np.argsort(signature)
-    signature, ids = signature[order], ids[order]
+    signature, ids, groups = signature[order], ids[order], groups[order]
     starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
     sizes = np.diff(starts, append=len(ids))
-    names, place = np.unique(ids, return_inverse=True)
+    names, place = np.unique(groups, return_inverse=True)
     met = np.log2(np.bincount(place, np.repeat(sizes, sizes))).astype(np.int64)
     ranked = np.lexsort((mix(names.view(np.uint64) + ODD[2]), met))
     rank = np.empty_like(ranked)
     rank[ranked] = np.arange(len(names))
-    centre = ranked[np.maximum.reduceat(rank[place], starts)]
-    pairs = np.unique(np.repeat(centre, sizes) * len(names) + place)
-    return signature[starts], names[centre], names[pairs // len(names)], names[pairs % len(names)]
+    centre = names[ranked[np.maximum.reduceat(rank[place], starts)]]
+    around = np.repeat(centre, sizes)
+    joins = (groups != around) | (ids == around)
+    pairs = np.unique(np.stack([around[joins], ids[joins]]), axis=1)
+    return signature[starts], centre, pairs[0], pairs[1]
 
 
 def _centres(signed: DataFrame) -> DataFrame:
-    """``centre`` and ``id`` of sets that share a signature with a centre. The
-    members of a common ``signature`` meet in many tasks; a row without an id then
-    names the centre of each."""
+    """``centre`` and ``id`` of sets that share a signature with a centre's group and
+    are not in it. The members of a common ``signature`` meet in many tasks; a row
+    without an id then names the centre of each."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare, dealt, waiting = [], [], 0
@@ -214,11 +266,13 @@ def _centres(signed: DataFrame) -> DataFrame:
         for batch in batches:
             signature, known = batch["signature"].to_numpy().view(np.uint64), batch["id"].is_valid().to_numpy(False)
             ids = batch["id"].fill_null(0).to_numpy()
+            groups = np.where(batch["group"].is_valid().to_numpy(False), batch["group"].fill_null(0).to_numpy(), ids)
             marked = np.union1d(marked, signature[~known])
             common = (signature & PART) > 0
-            rare.append((signature[known & ~common], ids[known & ~common]))
+            own = known & ~common
+            rare.append((signature[own], ids[own], groups[own]))
             if common.any():
-                dealt.append((signature[common] & ~PART, ids[common]))
+                dealt.append((signature[common] & ~PART, ids[common], groups[common]))
                 waiting += len(dealt[-1][1])
             if waiting >= LOOKED_AT:
                 yield from met(*map(np.concatenate, zip(*dealt)), True)
@@ -226,21 +280,26 @@ def _centres(signed: DataFrame) -> DataFrame:
         if dealt:
             yield from met(*map(np.concatenate, zip(*dealt)), True)
         if rare:
-            signature, ids = map(np.concatenate, zip(*rare))
+            signature, ids, groups = map(np.concatenate, zip(*rare))
             rare.clear()
             if len(marked):
                 own = np.isin(signature, marked)
-                yield from met(signature[own], ids[own], True)
-                signature, ids = signature[~own], ids[~own]
+                yield from met(signature[own], ids[own], groups[own], True)
+                signature, ids, groups = signature[~own], ids[~own], groups[~own]
             order = np.argsort(signature)
             again = np.flatnonzero(signature[order[1:]] == signature[order[:-1]])
             order = order[np.union1d(again, again + 1)]
-            yield from met(signature[order], ids[order], False)
-
-    def met(signature: np.ndarray, ids: np.ndarray, common: bool) -> Iterator[pa.RecordBatch]:
+            signature, ids, groups = signature[order], ids[order], groups[order]
+            if len(order):  # those of one group meet anyway
+                starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+                mixed = np.repeat(np.minimum.reduceat(groups, starts) != np.maximum.reduceat(groups, starts),
+                                  np.diff(starts, append=len(ids)))
+                yield from met(signature[mixed], ids[mixed], groups[mixed], False)
+
+    def met(signature: np.ndarray, ids: np.ndarray, groups: np.ndarray, common: bool) -> Iterator[pa.RecordBatch]:
         if not len(ids):
             return
-        names, of_name, centre, member = gather(signature, ids)
+        names, of_name, centre, member = gather(signature, ids, groups)
         yield pa.record_batch({"signature": pa.nulls(len(centre), pa.int64()), "centre": centre, "id": member})
         if common:
             yield pa.record_batch({"signature": names.view(np.int64), "centre": of_name, "id": pa.nulls(len(names), pa.int64())})
@@ -251,11 +310,13 @@ def _centres(signed: DataFrame) -> DataFrame:
             .mapInArrow(find, "signature bigint, centre bigint, id bigint"))
 
 
-def _gatherings(found: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``centre`` and ``id`` of the sets to compare with each other. Of the centres
-    that a common signature has, all move to the one with most such signatures, and
-    their members with them."""
-    members = staged(found.where("signature is null").join(nodes.select("id", "first"), "id")
+def _gatherings(found: DataFrame, alike: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``centre`` and ``id`` of the sets to compare with each other: those that look
+    ``alike`` and those ``found`` to join them. Of the centres that a common signature
+    has, all move to the one with most such signatures, and their members with them."""
+    joined = found.where("signature is null").select("centre", "id").unionByName(alike)
+    centres = found.select("centre").unionByName(alike.select("centre")).distinct().withColumn("id", F.col("centre"))
+    members = staged(joined.unionByName(centres).join(nodes.select("id", "first"), "id")
                      .select("centre", F.col("first").alias("id")).distinct(), "gatherings")
     common = staged(found.where("signature is not null").select("signature", "centre").distinct(), "common-signatures")
     leading = common.groupBy("centre").agg(F.count("*").alias("leads"))
@@ -300,28 +361,66 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
             yield from ((i, j) for j in fresh)
 
 
+def _parts() -> Column:
+    """How many parts a group of sets needs for two parts to fit in a block."""
+    return F.ceil(F.greatest(2 * F.count("*") / BLOCK_SETS, 2 * F.sum("bytes") / 8 / BLOCK_SHINGLES)).cast("int")
+
+
+def _with_first_part(sized: DataFrame) -> DataFrame:
+    """``centre``, ``id``, ``own`` part and the block ``p``, ``q``: the first part of a
+    gathering meets every part, which takes two rows a set at most."""
+    parts = sized.groupBy("centre").agg(F.count("*").alias("rows"), _parts().alias("parts"))
+    dealt = (attach_groups(sized, parts.where("rows > 1"), ["centre"], "rows")
+             .withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int")))
+    met = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
+    return dealt.select("centre", "id", "bytes", "own", F.lit(0).alias("p"), F.explode(met).alias("q"))
+
+
+def _still_apart(later: DataFrame, reached: DataFrame) -> DataFrame:
+    """``centre``, ``id`` and the blocks ``p``, ``q`` in which sets of the ``later`` parts
+    meet unless links connect them already: those outside a gathering's largest
+    component meet each other and all within it."""
+    component = F.coalesce("least_id", "id").alias("component")
+    known = staged(later.join(reached.withColumnRenamed("node", "id"), "id", "left").select("centre", "id", "bytes", component),
+                   "later-parts")
+    largest = (known.groupBy("centre", "component").agg(F.count("*").alias("rows"))
+               .groupBy("centre").agg(F.max(F.struct("rows", "component"))["component"].alias("largest")))
+    # Only gatherings of more than half a block are here, so they are few.
+    sides = known.join(F.broadcast(largest), "centre").withColumn("inside", F.col("component") == F.col("largest"))
+    parts = (sides.groupBy("centre", "inside").agg(_parts().alias("parts")).groupBy("centre")
+             .agg(F.sum(F.when(~F.col("inside"), F.col("parts"))).cast("int").alias("outer"),
+                  F.sum(F.when(F.col("inside"), F.col("parts"))).cast("int").alias("inner")).where("outer > 0"))
+    name = F.xxhash64("id", F.lit(1))
+    own = F.when(F.col("inside"), F.col("outer") + F.pmod(name, "inner")).otherwise(F.pmod(name, "outer")).cast("int")
+    last = F.col("outer") + F.when(F.col("inside"), 0).otherwise(F.col("inner")) - 1
+    return (sides.join(F.broadcast(parts), "centre").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .select("centre", "id", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")))
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``a`` and ``b``: links that connect all linked sets of each gathering.
 
-    A gathering too large for one task is dealt out to parts; every pair of
-    parts meets in a task of its own, so none holds more than a block."""
-    sized = members.join(sets.select("id", F.length("items").alias("bytes")), "id")
-    parts = sized.groupBy("centre").agg(F.count("*").alias("rows"), F.ceil(F.greatest(
-        2 * F.count("*") / BLOCK_SETS, 2 * F.sum("bytes") / 8 / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    dealt = attach_groups(members, parts.where("rows > 1"), ["centre"], "rows").withColumn(
-        "own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    paired = (dealt.withColumn("other", other)
-              .select("centre", "id", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")))
-    # With several parts, a part by itself is covered where it meets another.
-    paired = paired.join(sets, "id")
+    A gathering too large for one task is dealt out to parts, and two parts at most
+    meet in a task. Most near copies are connected once all have met the first part;
+    only what is still apart then meets."""
 
     def verify(block: pa.Table) -> pa.Table:
         ids = block["id"].to_numpy()
         found = list(linked([np.frombuffer(x.as_py(), np.uint64) for x in block["items"]], percent))
         return pa.table({"a": ids[[i for i, _ in found]].astype(np.int64), "b": ids[[j for _, j in found]].astype(np.int64)})
 
-    return paired.groupBy("centre", "p", "q").applyInArrow(verify, "a bigint, b bigint")
+    def verified(blocks: DataFrame) -> DataFrame:
+        return staged(blocks.select("centre", "id", "p", "q").join(sets, "id").groupBy("centre", "p", "q")
+                      .applyInArrow(verify, "a bigint, b bigint"), "set-links")
+
+    sized = staged(members.join(sets.select("id", F.length("items").alias("bytes")), "id"), "sized-sets")
+    blocks = staged(_with_first_part(sized), "set-blocks")
+    links = verified(blocks)
+    later = blocks.where("own > 0").select("centre", "id", "bytes")
+    if later.isEmpty():
+        return links
+    return links.unionByName(verified(_still_apart(later, smallest_reachable(links))))
 
 
 def _sets_of(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
@@ -358,15 +457,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = staged(_sets(rows, words), "shingle-sets")
     filled = sets.where("n_shingles > 0 and id is not null")
     classes = filled.groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    nodes = staged(attach_groups(filled, classes, ["set"], "copies").select("id", "n_shingles", "first"), "set-classes")
+    nodes = staged(attach_groups(filled, classes, ["set"], "copies").select("id", "n_shingles", "first", "sketch"), "set-classes")
     sizes = {r["n_shingles"]: r["count"] for r in nodes.where("id = first").groupBy("n_shingles").count().collect()}
     bands = plan_bands(sizes, percent)
 
-    found = staged(_centres(_signature_rows(known, words, bands)), "shared-signatures")
-    members = staged(_gatherings(found, nodes), "gatherings")
+    alike = staged(_alike(nodes), "sets-alike")
+    found = staged(_centres(_signature_rows(known, words, bands, _known_groups(nodes, alike))), "shared-signatures")
+    members = staged(_gatherings(found, alike, nodes), "gatherings")
     items = staged(_sets_of(known, members, words), "candidate-sets")
-    links = staged(_links(members, items, percent), "set-links")
-    reached = smallest_reachable(links)
+    reached = smallest_reachable(_links(members, items, percent))
     component = F.coalesce("least_id", "first")
     labelled = (nodes.join(reached.withColumnRenamed("node", "first"), "first", "left")
                 .select("id", "n_shingles", component.alias("component_id")))

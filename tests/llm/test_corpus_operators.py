@@ -199,6 +199,40 @@ def test_what_gathers_grows_with_the_sets_not_with_what_they_share(spark):
         assert found.select("id").distinct().count() == len(texts) and found.distinct().count() < 20 * len(texts)
 
 
+def near_copies(count, edits):
+    draw = random.Random(7)
+    texts = []
+    for i in range(count):
+        copy = [f"w{k}" for k in range(400)]
+        for k in range(edits):
+            copy[draw.randrange(400)] = f"e{i}-{k}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+def test_tasks_do_not_repeat_which_sets_look_alike(spark):
+    """Near copies share signatures in every task, however many tasks there are."""
+    texts = near_copies(200, 2)
+    df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").repartition(4)
+    nodes = ngram_join._sets(df, 5).withColumn("first", F.col("id"))
+    bands = ngram_join.plan_bands(Counter(len(ngram_join.shingles(t, 5)) for t in texts), 80)
+    known = ngram_join._known_groups(nodes, ngram_join._alike(nodes))
+    assert ngram_join._centres(ngram_join._signature_rows(df, 5, bands, known)).where("id is not null").count() < len(texts)
+
+
+def test_rows_to_verify_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 10)
+    texts, verified = near_copies(200, 2), []
+    for name in ("_with_first_part", "_still_apart"):
+        def counted(*args, made=getattr(ngram_join, name)):
+            found = made(*args)
+            verified.append(found.count())
+            return found
+        monkeypatch.setattr(ngram_join, name, counted)
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), words=5, percent=80)
+    assert {r.component_id for r in found.collect()} == {0} and len(verified) == 2 and sum(verified) < 3 * len(texts)
+
+
 @pytest.mark.parametrize("words, percent, block", [(3, 90, 1000), (5, 80, 1000), (3, 90, 4)])
 def test_join_equals_comparing_all_pairs(spark, monkeypatch, words, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
