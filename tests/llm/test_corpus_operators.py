@@ -220,6 +220,15 @@ def test_tasks_do_not_repeat_which_sets_look_alike(spark):
     assert ngram_join._centres(ngram_join._signature_rows(df, 5, bands, known)).where("id is not null").count() < len(texts)
 
 
+def test_tasks_do_not_repeat_which_sets_are_equal(spark):
+    texts = near_copies(20, 200) * 10
+    df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").repartition(4)
+    nodes = ngram_join._sets(df, 3).withColumn("first", F.col("id") % 20)
+    bands = ngram_join.plan_bands(Counter(len(ngram_join.shingles(t, 3)) for t in texts), 90)
+    known = ngram_join._known_groups(nodes, ngram_join._alike(nodes))
+    assert ngram_join._centres(ngram_join._signature_rows(df, 3, bands, known)).where("id is not null").count() < len(texts)
+
+
 def test_rows_to_verify_grow_with_a_group_not_with_its_square(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", 10)
     texts, verified = near_copies(200, 2), []
